@@ -8,8 +8,12 @@ quarantines everything else with a reason code.
 
 from __future__ import annotations
 
+import base64
+import os
 from dataclasses import dataclass
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -343,3 +347,107 @@ SELECT r.req_id, p.id AS source_id, p.type AS sender_type, p.name AS sender_name
 FROM r JOIN principals p ON p.id = CAST(trim(r.sid) AS BIGINT)
 WHERE r.action = 'message/send' AND regexp_matches(trim(r.sid), '^-?[0-9]+$')
 """
+
+
+CANCEL_WINDOW_SECONDS = 300
+
+
+def cancel_outcomes(parsed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Outcome of every readable recall request against the latest stored message of its uuid."""
+    cancels = parsed.filter(F.col("is_object") & (F.col("action") == CANCEL)).select(
+        "req_id", "recv_at", "uuid", F.col("source_id").alias("_req_sender")
+    )
+    latest = (
+        messages.filter(F.col("uuid").isNotNull())
+        .groupBy(F.col("uuid").alias("_u"))
+        .agg(F.max(F.struct("created_at", "req_id", "source_id")).alias("_m"))
+    )
+    j = cancels.join(latest, F.col("uuid") == F.col("_u"), "left")
+    late = (F.unix_micros("recv_at") - F.unix_micros(F.col("_m.created_at"))) > CANCEL_WINDOW_SECONDS * 1_000_000
+    outcome = (
+        F.when(F.col("_u").isNull(), F.lit("not_found"))
+        .when(~F.col("_req_sender").eqNullSafe(F.col("_m.source_id")), F.lit("not_sender"))
+        .when(late, F.lit("too_late"))
+        .otherwise(F.lit("cancelled"))
+    )
+    return j.select("req_id", "uuid", outcome.alias("outcome"), F.col("_m.req_id").alias("message_req_id"))
+
+
+def apply_cancels(messages: DataFrame, attachment_rows: DataFrame, outcomes: DataFrame):
+    """Blank cancelled messages (content type 5, null content) and retire their attachments."""
+    done = outcomes.filter(F.col("outcome") == "cancelled").select(F.col("message_req_id").alias("_c")).distinct()
+    m = messages.join(done, F.col("req_id") == F.col("_c"), "left")
+    hit = F.col("_c").isNotNull()
+    new_messages = m.select(
+        *[
+            F.when(hit, F.lit(5)).otherwise(F.col(c)).alias(c) if c == "content_type"
+            else F.when(hit, F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) if c == "content"
+            else F.col(c)
+            for c in messages.columns
+        ]
+    )
+    a = attachment_rows.join(done, F.col("req_id") == F.col("_c"), "left")
+    new_attachments = a.select(
+        *[F.when(F.col("_c").isNotNull(), F.lit(1)).otherwise(F.col(c)).alias(c) if c == "status" else F.col(c)
+          for c in attachment_rows.columns]
+    )
+    return new_messages, new_attachments
+
+
+def message_cancel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of each recall request."""
+    session.prepare(spark)
+    raw = read_table(spark, tables_dir, "msg_requests", REQUEST_COLUMNS)
+    principals = read_table(spark, tables_dir, "principals", PRINCIPAL_COLUMNS)
+    return cancel_outcomes(parse_requests(raw), intake(raw, principals).messages)
+
+
+KEY_BYTES = 32
+
+
+@F.pandas_udf(T.StringType())
+def random_key(ix: pd.Series) -> pd.Series:
+    """One fresh random 256-bit key per input row, Base64."""
+    return pd.Series([base64.b64encode(os.urandom(KEY_BYTES)).decode("ascii") for _ in range(len(ix))])
+
+
+def _new_secret_keys(ids: DataFrame) -> DataFrame:
+    return ids.select(
+        F.col("key_index"), F.lit("message").alias("action"), random_key(F.col("key_index")).alias("secret_key"),
+        F.current_timestamp().alias("created_at"),
+    )
+
+
+def ensure_keys(senders: DataFrame, keys_path: str) -> DataFrame:
+    """Create keys for senders that have none yet, append them, and return the full key table.
+
+    Existing keys are never re-created: new ones are only made for ids absent
+    from the table, and the table is re-read after the append so every job
+    encrypts with exactly the stored keys.
+    """
+    spark = senders.sparkSession
+    wanted = senders.select(F.col("source_id").alias("key_index")).distinct()
+    try:
+        existing = spark.read.parquet(keys_path)
+        missing = wanted.join(existing.select("key_index"), "key_index", "left_anti")
+    except Exception:
+        missing = wanted
+    _new_secret_keys(missing).write.mode("append").parquet(keys_path)
+    return spark.read.parquet(keys_path)
+
+
+def encrypt_with_keys(messages: DataFrame, keys: DataFrame) -> DataFrame:
+    """AES-GCM encryption of content per sender key, Base64 ciphertext, and its decryption."""
+    k = keys.select(F.col("key_index"), F.unbase64("secret_key").alias("_key"))
+    j = messages.join(k, messages["source_id"] == k["key_index"], "inner")
+    cipher = F.aes_encrypt(F.col("content").cast("binary"), F.col("_key"), F.lit("GCM"))
+    enc = j.select("req_id", "key_index", "_key", F.when(F.col("content").isNotNull(), F.base64(cipher)).alias("ciphertext"))
+    plain = F.aes_decrypt(F.unbase64("ciphertext"), F.col("_key"), F.lit("GCM")).cast("string")
+    return enc.select("req_id", "key_index", "ciphertext", plain.alias("decrypted"))
+
+
+def message_encrypt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-sender encryption of stored messages with a key table, and the round trip."""
+    messages = stored_messages(spark, tables_dir)
+    keys = ensure_keys(messages.select("source_id"), session.scratch_path(spark, "secure_keys"))
+    return encrypt_with_keys(messages, keys)

@@ -72,3 +72,41 @@ def intake(requests: pd.DataFrame, principals: pd.DataFrame):
             last[u] = d["recv_at"]
             stored.append(d)
     return stored, dups
+
+
+def refresh_chats(messages: list[dict], chats: pd.DataFrame, principals: pd.DataFrame):
+    """Apply stored messages one by one to a dict snapshot, in (created_at, req_id) order."""
+    snap = {}
+    for r in chats.itertuples(index=False):
+        snap.setdefault((r.source_id, r.target_id), dict(status=r.status, unread=r.unread, update=None, touched=False,
+                                                         created=None, new=False))
+    ten = dict(zip(principals["id"], principals["tenant_id"]))
+    members: dict = {}
+    for (s, t), v in snap.items():
+        if v["status"] != 3:
+            members.setdefault(t, []).append(s)
+    for m in sorted(messages, key=lambda d: (d["created_at"], d["req_id"])):
+        s, t, ts = m["source_id"], m["target_id"], m["created_at"]
+
+        def touch(key, inc, create):
+            if key not in snap:
+                if not create:
+                    return
+                snap[key] = dict(status=0, unread=0, update=None, touched=True, created=ts, new=True, tenant=ten.get(key[0]))
+            c = snap[key]
+            if c["status"] == 3:
+                return
+            c.update(status=0, unread=c["unread"] + inc, update=ts, touched=True)
+
+        if m["route"] == "single":
+            touch((s, t), 0, True)
+            touch((t, s), 1, True)
+        elif m["route"] == "assistant":
+            touch((s, t), 0, True)
+        else:
+            own = snap.get((s, t))
+            if own is None or own["status"] == 3:
+                continue
+            for mem in members.get(t, []):
+                touch((mem, t), 0 if mem == s else 1, False)
+    return snap
