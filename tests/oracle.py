@@ -28,7 +28,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return 0.0 if abs(v) < 10 ** -digits else float(f"{v:.{digits + 3}g}")
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
