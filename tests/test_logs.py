@@ -4,7 +4,7 @@ from quarry.plans import logs
 from tests.oracle import assert_same
 
 
-def test_reference_lines(spark):
+def test_classic_example_lines(spark):
     # Two made-up lines in the shape of the classic example: one client, one user, one request.
     a = ('10.10.10.10 - "FRED" [18/Jan/2013:17:56:07 +1100] "GET http://images.com/2013/Generic.jpg HTTP/1.1" '
          '304 315 "http://referall.com/" "Mozilla/4.0 (compatible; MSIE 7.0)" "UD-1" - "image/jpeg" 0.350')

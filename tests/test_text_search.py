@@ -58,7 +58,7 @@ def test_ranked_matches_plain_python(spark, sf01):
     assert got[0].total_hits == len(full)
 
 
-def test_reference_documents(spark):
+def test_four_small_documents(spark):
     docs = spark.createDataFrame(
         [(1, "this is my first lucene test", None), (2, "lucene内存索引", None), (3, "lucene内存索引第二条", None),
          (4, "lucene can query by long", None)],
