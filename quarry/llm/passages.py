@@ -184,14 +184,18 @@ def sort_bucket(data: np.ndarray, docs: np.ndarray, at: np.ndarray) -> np.ndarra
 
 
 def repeated_spans(rows: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``spans``, bytes of ``text`` covered by windows that an earlier document has.
+    """``doc_id`` and ``spans``, stretches of ``text`` covered by windows that an earlier document has.
 
-    ``rows`` has these columns and no nulls. Documents that share an id don't take from each other.
+    ``rows`` has these columns and ``text_hash``. A span names the hash of its text, as rows may
+    share an id; such rows don't take from each other.
     """
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
-    known = shared_samples(rows, buckets).withColumnRenamed("doc_id", "known")
-    suspects = rows.join(known, F.col("doc_id") == F.col("known")).select("doc_id", "text_hash", "text", "samples")
+    sound = rows.where("doc_id is not null and text is not null").select("doc_id", "text_hash", "text")
+    known = shared_samples(sound, buckets).withColumnRenamed("doc_id", "known")
+    # All columns go along, so that the shuffle of texts serves the last join as well.
+    suspects = rows.join(known, F.col("doc_id") == F.col("known"), "left")
+    buckets *= 4
 
     def cut(batches):
         import pyarrow as pa
@@ -205,22 +209,26 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             full = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
-            out = {k: [] for k in ("bucket", "docs", "hashes", "starts", "counts", "data")}
+            out = {k: [] for k in ("bucket", "windows", "about", "data")}
             for b in full:
                 i = order[cuts[b] : cuts[b + 1]]
                 n = length[i]
                 out["bucket"].append(b)
-                for k, v in (("docs", docs[i]), ("hashes", hashes[i]), ("starts", start[i]), ("counts", count[i])):
-                    out[k].append(v.astype(np.int64).tobytes())
-                out["data"].append(data[np.repeat(begin[i] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))].tobytes())
+                picked = data[np.repeat(begin[i] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))]
+                out["windows"].append(len(i))
+                out["about"].append(pa.compress(np.stack((docs[i], hashes[i], start[i], count[i])).astype(np.int64).tobytes(), codec="zstd", asbytes=True))
+                out["data"].append(pa.compress(picked.tobytes(), codec="zstd", asbytes=True))
             return pa.RecordBatch.from_pydict(out)
 
         for batch in batches:
             for row in range(0, batch.num_rows, 256):
                 some = batch.slice(row, 256)
-                ids, hashes = (some.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-                shared = np.unique(some.column(3).flatten().to_numpy()).astype(np.uint64)
-                for number, offset, count, samples, data, at in runs(some.column(2).to_pylist()):
+                some = some.filter(some["samples"].is_valid())
+                if not some.num_rows:
+                    continue
+                ids, hashes = (some[c].to_numpy(zero_copy_only=False) for c in ("doc_id", "text_hash"))
+                shared = np.unique(some["samples"].flatten().to_numpy()).astype(np.uint64)
+                for number, offset, count, samples, data, at in runs([t or "" for t in some["text"].to_pylist()]):
                     short = samples >> np.uint64(16)
                     hit = shared[np.minimum(np.searchsorted(shared, short), len(shared) - 1)] == short
                     number, offset, count, samples, at = (x[hit] for x in (number, offset, count, samples, at))
@@ -235,10 +243,12 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
             yield emit()
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        docs, hashes, starts, counts = (np.concatenate([np.frombuffer(x, np.int64) for x in group[k]]) for k in ("docs", "hashes", "starts", "counts"))
-        data = np.frombuffer(b"".join(group["data"]), np.uint8)
-        if not len(docs):
-            return pd.DataFrame({"doc_id": [], "text_hash": [], "start": [], "stop": []})
+        import pyarrow as pa
+
+        unpack = lambda data, size: pa.decompress(data, size, codec="zstd", asbytes=True)
+        about = [np.frombuffer(unpack(x, 32 * n), np.int64).reshape(4, n) for x, n in zip(group["about"], group["windows"])]
+        data = np.frombuffer(b"".join(unpack(x, int((a[3] + LENGTH - 1).sum())) for x, a in zip(group["data"], about)), np.uint8)
+        docs, hashes, starts, counts = np.concatenate(about, 1)
         length = counts + LENGTH - 1
         run = np.repeat(np.arange(len(docs)), counts)
         inside = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -248,15 +258,15 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
         a, b = np.flatnonzero(begins), np.flatnonzero(ends)
         return pd.DataFrame({"doc_id": docs[run[a]], "text_hash": hashes[run[a]], "start": starts[run[a]] + inside[a], "stop": starts[run[b]] + inside[b] + LENGTH})
 
-    packed = suspects.mapInArrow(cut, "bucket long, docs binary, hashes binary, starts binary, counts binary, data binary")
+    packed = suspects.mapInArrow(cut, "bucket long, windows long, about binary, data binary")
     spans = packed.groupBy("bucket").applyInPandas(compare, "doc_id long, text_hash long, start long, stop long")
-    return spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "start", "stop")).alias("spans"))
 
 
 def merge(spans: list[dict]) -> list[tuple[int, int]]:
     """Maximal runs of bytes covered by the spans, in order."""
     out: list[tuple[int, int]] = []
-    for start, stop in sorted((s["start"], s["stop"]) for s in spans or []):
+    for start, stop in sorted((s["start"], s["stop"]) for s in spans):
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], max(stop, out[-1][1]))
         else:
@@ -267,14 +277,12 @@ def merge(spans: list[dict]) -> list[tuple[int, int]]:
 def remove_repeats(docs: DataFrame, doc_id: Column, text: Column, carry: list[str], as_text: bool = False) -> DataFrame:
     """``doc`` (the columns to carry along), ``n_bytes``, ``removed`` (start and stop of maximal runs) and ``kept``, the bytes left.
 
-    With ``as_text``, what is left is text, without characters of which only a part remains.
+    With ``as_text``, what is left is text, without characters of which only a part remains, and null if it was.
     A null text is an empty one. Documents without an id neither lose nor take anything.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc"), doc_id.cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    spans = repeated_spans(rows.where("doc_id is not null").select("doc_id", "text_hash", "text"))
-    spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans")
-    joined = rows.join(spans, (F.col("doc_id") == F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left").select("doc", "text", "spans")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc"), doc_id.cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    spans = repeated_spans(rows).withColumnRenamed("doc_id", "known")
+    joined = rows.join(spans, F.col("doc_id") == F.col("known"), "left")
 
     def work(batches):
         import pyarrow as pa
@@ -283,17 +291,18 @@ def remove_repeats(docs: DataFrame, doc_id: Column, text: Column, carry: list[st
             for at in range(0, batch.num_rows, 512):
                 some = batch.slice(at, 512)
                 sizes, removed, kept = [], [], []
-                for text, spans in zip(some.column(1), some.column(2)):
-                    data, gone, last, parts = text.as_py().encode(), merge(spans.as_py()), 0, []
+                for text, text_hash, spans in zip(*(some[c].to_pylist() for c in ("text", "text_hash", "spans"))):
+                    gone = merge([s for s in spans or [] if s["text_hash"] == text_hash])
+                    data, last, parts = (text or "").encode(), 0, []
                     for start, stop in gone:
                         parts.append(data[last:start])
                         last = stop
                     sizes.append(len(data))
                     removed.append([{"start": a, "stop": b} for a, b in gone])
                     left = b"".join(parts) + data[last:]
-                    kept.append(left.decode(errors="ignore") if as_text else left)
+                    kept.append(left if not as_text else None if text is None else left.decode(errors="ignore"))
                 span = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.string() if as_text else pa.binary())], names=["doc", "n_bytes", "removed", "kept"])
+                yield pa.RecordBatch.from_arrays([some["doc"], pa.array(sizes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.string() if as_text else pa.binary())], names=["doc", "n_bytes", "removed", "kept"])
 
     kind = rows.schema["doc"].dataType.simpleString()
     return joined.mapInArrow(work, f"doc {kind}, n_bytes long, removed array<struct<start:long,stop:long>>, kept {'string' if as_text else 'binary'}")
@@ -311,7 +320,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Documents that lose everything are dropped; those without any text stay.
     """
-    found = remove_repeats(docs, F.col("doc_id"), F.col("text"), docs.columns, as_text=True)
-    text = F.when(F.size("removed") == 0, F.col("doc.text")).otherwise(F.col("kept"))
-    new = {"text": text, "n_chars": F.when(F.size("removed") == 0, F.col("doc.n_chars")).otherwise(F.length("kept").cast("long"))}
-    return found.where((F.col("kept") != "") | (F.col("n_bytes") == 0)).select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    others = [c for c in docs.columns if c != "text"]
+    found = remove_repeats(docs, F.col("doc_id"), F.col("text"), others, as_text=True)
+    new = {"text": F.col("kept"), "n_chars": F.when(F.size("removed") == 0, F.col("doc.n_chars")).otherwise(F.length("kept").cast("long"))}
+    return found.where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0)).select(*[new[c].alias(c) if c in new else F.col(f"doc.`{c}`") for c in docs.columns])
