@@ -11,15 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The access-line pattern, nine groups: ip, ident, user, [time], "request",
-# status, bytes, "referer", "agent"; anything may follow the agent.
-ACCESS_LOG_PATTERN = (
-    r'^([\d.]+) (\S+) (\S+) \[([\w\d:/]+\s[+\-]\d{4})\] "(.+?)" (\d{3}) (\d+|-) "([^"]+)" "([^"]+)".*'
-)
+# What each field of an access line may hold, in order.
+_FIELD_PATTERNS = {
+    "ip": r"[0-9.]+",
+    "ident": r"\S+",
+    "user": r"\S+",
+    "time": r"[0-9A-Za-z_:/]+\s[-+][0-9]{4}",
+    "request": r".+?",
+    "status": r"[0-9]{3}",
+    "bytes": r"-|[0-9]+",
+    "referer": r'[^"]+',
+    "agent": r'[^"]+',
+}
+FIELDS = list(_FIELD_PATTERNS)
 
-ACCESS_LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+# How the fields stand in a line; anything may follow them.
+_LAYOUT = '^{ip} {ident} {user} \\[{time}\\] "{request}" {status} {bytes} "{referer}" "{agent}".*'
+ACCESS_LOG_PATTERN = _LAYOUT.format(**{name: f"({pattern})" for name, pattern in _FIELD_PATTERNS.items()})
 
-FIELDS = ["ip", "ident", "user", "time", "request", "status", "bytes", "referer", "agent"]
+ACCESS_LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 _NUL = "\u0000"
 # Same pattern with a tail that also swallows line breaks, so the whole line is replaced.

@@ -80,3 +80,28 @@ FROM k GROUP BY ip, "user", request
 
 # DuckDB statement of the exact-line frequencies.
 LINE_FREQUENCY_SQL = "SELECT line, count(*) AS n FROM access_lines GROUP BY line"
+
+
+def shipped_logs(events: DataFrame) -> DataFrame:
+    """Application log events as compact records, keyed by the service that wrote them."""
+
+    def part(name: str, unknown: str):
+        c = F.col(name)
+        return F.when(c.isNull() | (c == ""), unknown).otherwise(F.translate(c, " -_", "..."))
+
+    parts = part("service_group", "unKnowGroup"), part("service_artifact", "unKnowArtifact"), part("service_version", "unKnowVersion")
+    rows = events.select(
+        "log_id",
+        F.concat_ws("_", *parts).alias("key"),
+        F.translate("message", "/ \t\n", "-").alias("message"),
+        "level",
+        F.coalesce("host", F.lit("unKnow")).alias("host"),
+    )
+    return rows.withColumn("payload", F.to_json(F.struct("message", F.col("key").alias("type"), "level", "host")))
+
+
+def app_log_ship(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all application log events to a folder and return what it holds."""
+    path = session.scratch_path(spark, "shipped_logs")
+    shipped_logs(read_table(spark, tables_dir, "app_logs")).write.parquet(path)
+    return spark.read.parquet(path)

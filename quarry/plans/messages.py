@@ -23,7 +23,7 @@ from quarry.functions.columns import digits_to_int, digits_to_long, format_milli
 from quarry.operators.dedup import mark_repeats
 from quarry.operators.joins import small_side
 from quarry.operators.sequence import dense_sequence
-from quarry.sources.tables import read_table
+from quarry.sources.tables import path_exists, read_table
 
 CONTENT_FIELDS = ["uuid", "tenantId", "sourceId", "sourceType", "targetId", "contentType", "content", "createdAt"]
 
@@ -298,23 +298,6 @@ def export_rows(messages: DataFrame) -> DataFrame:
                            format_millis_text(F.col("created_at")).alias("created_text"))
 
 
-def append_new_rows_jdbc(df: DataFrame, url: str, table: str, key: str, properties: dict | None = None) -> int:
-    """Append rows whose ``key`` is not yet in the table, so a re-run appends nothing twice."""
-    spark = df.sparkSession
-    props = dict(properties or {})
-    try:
-        existing = spark.read.jdbc(url, table, properties=props).select(F.col(key))
-        fresh = df.join(existing, key, "left_anti")
-    except Exception:
-        fresh = df
-    fresh = fresh.cache()
-    n = fresh.count()
-    if n:
-        fresh.write.jdbc(url, table, mode="append", properties=props)
-    fresh.unpersist()
-    return n
-
-
 def message_db_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored messages as appended to a relational table, timestamps as millisecond text."""
     return export_rows(stored_messages(spark, tables_dir))
@@ -427,11 +410,9 @@ def ensure_keys(senders: DataFrame, keys_path: str) -> DataFrame:
     """
     spark = senders.sparkSession
     wanted = senders.select(F.col("source_id").alias("key_index")).distinct()
-    try:
-        existing = spark.read.parquet(keys_path)
-        missing = wanted.join(existing.select("key_index"), "key_index", "left_anti")
-    except Exception:
-        missing = wanted
+    missing = wanted
+    if path_exists(spark, keys_path):
+        missing = wanted.join(spark.read.parquet(keys_path).select("key_index"), "key_index", "left_anti")
     _new_secret_keys(missing).write.mode("append").parquet(keys_path)
     return spark.read.parquet(keys_path)
 

@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import LDA, BisectingKMeans, GaussianMixture, KMeans, PowerIterationClustering
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import PCA, CountVectorizerModel, HashingTF, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.recommendation import ALS
@@ -40,6 +40,7 @@ from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 SEED = 42
+MIXTURE_DIMENSIONS = 8
 
 
 def hash_split(df: DataFrame, key_cols: list[str], weights: list[float], seed: int = SEED) -> list[DataFrame]:
@@ -129,27 +130,19 @@ def _log_likelihood(df: DataFrame, model) -> float:
     return scored.agg(F.avg("ll")).first()[0]
 
 
-def _fit_mixture(df: DataFrame, k: int, attempts: int = 4):
-    """Fit a full-covariance mixture; EM in high dimension can hit a numerically asymmetric
-    covariance, in which case the next seed is tried."""
-    for i in range(attempts):
-        try:
-            return GaussianMixture(k=k, seed=SEED + i, featuresCol="features", maxIter=50, tol=1e-3).fit(df)
-        except Exception as exc:
-            log.warning("mixture k=%d seed=%d failed: %s", k, SEED + i, str(exc)[:200])
-    return None
+def _fit_mixture(df: DataFrame, k: int):
+    return GaussianMixture(k=k, seed=SEED, featuresCol="features", maxIter=50, tol=1e-3).fit(df)
 
 
 def gaussian_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mixture size chosen by held-out likelihood (k = 2..5), refit on all rows, soft memberships."""
-    df = _emb(spark, tables_dir).cache()
+    rows = _emb(spark, tables_dir)
+    # A full covariance of all dimensions is close to singular; that of the leading components isn't.
+    components = PCA(k=MIXTURE_DIMENSIONS, inputCol="features", outputCol="reduced").fit(rows)
+    df = components.transform(rows).drop("features").withColumnRenamed("reduced", "features").cache()
     train, held = hash_split(df, ["vec_id"], [0.8, 0.2])
     train = train.cache()
-    scores = {}
-    for k in range(2, 6):
-        m = _fit_mixture(train, k)
-        if m is not None:
-            scores[k] = _log_likelihood(held, m)
+    scores = {k: _log_likelihood(held, _fit_mixture(train, k)) for k in range(2, 6)}
     best = max(sorted(scores), key=lambda k: (scores[k], -k))
     write_report(spark, "gaussian_mixture_report", {"heldout_loglik": scores, "k": best})
     model = _fit_mixture(df, best)

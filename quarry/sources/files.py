@@ -15,7 +15,7 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 def parse_libsvm(line, num_features: int):
     """(label, array of ``num_features`` doubles) from 'label i:v ...' with 1-based indexes."""
     parts = F.split(F.trim(line), " +", -1)
-    entries = F.filter(F.slice(parts, 2, 1_000_000), lambda p: p != "")
+    entries = F.filter(F.slice(parts, 2, F.size(parts)), lambda p: p != "")
     m = F.map_from_entries(F.transform(entries, lambda kv: F.struct(
         F.substring_index(kv, ":", 1).cast("int").alias("k"), F.substring_index(kv, ":", -1).cast("double").alias("v"))))
     feats = F.transform(F.sequence(F.lit(1), F.lit(num_features)), lambda i: F.coalesce(m[i], F.lit(0.0)))

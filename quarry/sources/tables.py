@@ -13,3 +13,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     """Read one table; selecting ``columns`` here lets the scan prune the rest."""
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; a file system that can't be reached raises an error."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -4,17 +4,11 @@ from quarry.plans import logs
 from tests.oracle import assert_same
 
 
-def test_classic_example_lines(spark):
-    # Two made-up lines in the shape of the classic example: one client, one user, one request.
-    a = ('10.10.10.10 - "FRED" [18/Jan/2013:17:56:07 +1100] "GET http://images.com/2013/Generic.jpg HTTP/1.1" '
-         '304 315 "http://referall.com/" "Mozilla/4.0 (compatible; MSIE 7.0)" "UD-1" - "image/jpeg" 0.350')
-    b = ('10.10.10.10 - "FRED" [18/Jan/2013:18:02:37 +1100] "GET http://images.com/2013/Generic.jpg HTTP/1.1" '
-         '304 306 "http:/referall.com" "Mozilla/4.0 (compatible; MSIE 7.0)" "UD-1" 0.352')
-    df = spark.createDataFrame([(a,), (b,)], "line string")
-    rows = logs.log_stats(df).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert (r.ip, r.user, r.n, r.bytes) == ("10.10.10.10", '"FRED"', 2, 621)
+def test_lines_of_one_reader_are_added(spark):
+    line = '172.16.4.9 - "Ana" [{}] "POST /orders/7 HTTP/1.1" 201 {} "https://shop.example/cart" "probe/2.1" extra=1'
+    df = spark.createDataFrame([(line.format("05/Mar/2026:11:22:33 +0800", 40),), (line.format("05/Mar/2026:11:25:01 +0800", 2),)], "line string")
+    (r,) = logs.log_stats(df).collect()
+    assert (r.ip, r.user, r.request, r.n, r.bytes) == ("172.16.4.9", '"Ana"', "POST /orders/7 HTTP/1.1", 2, 42)
 
 
 def test_odd_lines(spark):

@@ -60,15 +60,15 @@ def test_ranked_matches_plain_python(spark, sf01):
 
 def test_four_small_documents(spark):
     docs = spark.createDataFrame(
-        [(1, "this is my first lucene test", None), (2, "lucene内存索引", None), (3, "lucene内存索引第二条", None),
-         (4, "lucene can query by long", None)],
+        [(1, "notes on my garden shed", None), (2, "garden春天花园", None), (3, "garden春天花园第三页", None),
+         (4, "garden paths by season", None)],
         "id long, title string, content string",
     )
     ix = S.build_index(docs)
-    assert {r.doc_id for r in S.term_query(ix, "title", ["lucene"]).collect()} == {1, 2, 3, 4}
+    assert {r.doc_id for r in S.term_query(ix, "title", ["garden"]).collect()} == {1, 2, 3, 4}
     assert S.wildcard_query(ix, "title", ["*.java"]).count() == 0
-    assert S.phrase_query(ix, "title", ["lucene", "query"]).count() == 0
-    hits = S.ranked_query(ix, "title", ["query", "lucene"], 10).orderBy("rank").collect()
+    assert S.phrase_query(ix, "title", ["garden", "season"]).count() == 0
+    hits = S.ranked_query(ix, "title", ["season", "garden"], 10).orderBy("rank").collect()
     assert len(hits) == 4 and hits[0].doc_id == 4
     assert S.range_query(ix.docs, 1, 5).count() == 4
 
