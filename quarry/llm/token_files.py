@@ -31,7 +31,7 @@ FILE_IDS = 4 << 20
 ROUNDS, PAIRS_A_ROUND, LEAST = 6, 2048, 16
 END = 1
 #: Words that a worker remembers; beyond that it starts afresh, which changes no result.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 
 
 def compress(ids: np.ndarray, free: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,9 +46,10 @@ def compress(ids: np.ndarray, free: int) -> tuple[np.ndarray, np.ndarray]:
         room = min(PAIRS_A_ROUND, (65536 if free <= 65536 else 2**32) - free - len(rules))
         if len(seq) < 2 * LEAST or room <= 0:
             break
-        pairs = seq[:-1].astype(np.uint64) << np.uint64(32) | seq[1:]
         if free + len(rules) <= 65536:
             pairs = (seq[:-1] << np.uint32(16)) | seq[1:]
+        else:
+            pairs = seq[:-1].astype(np.uint64) << np.uint64(32) | seq[1:]
         ordered = np.sort(pairs)
         starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
         counts = np.diff(np.append(starts, len(ordered)))
