@@ -32,6 +32,8 @@ ROUNDS, PAIRS_A_ROUND, LEAST = 6, 2048, 16
 END = 1
 #: Words that a worker remembers; beyond that it starts afresh, which changes no result.
 REMEMBERED = 1_500_000
+#: A word that is one token, set between words that are encoded together; how many go together.
+BETWEEN, TOGETHER = "\x01", 200
 
 
 def compress(ids: np.ndarray, free: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,16 +147,34 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        (self.between,) = self.library.encode(BETWEEN, add_special_tokens=False).ids
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words, as little-endian u32."""
+        alone = [w for w in words if BETWEEN in w]
+        for w, e in zip(alone, self.library.encode_batch_fast(alone, add_special_tokens=False)):
+            self.known[w] = np.array(e.ids, "<u4").tobytes()
+        if alone:
+            words = [w for w in words if BETWEEN not in w]
+        groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        joined = [f" {BETWEEN} ".join(group) for group in groups]
+        for group, e in zip(groups, self.library.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(e.ids, "<u4")
+            ends = [*(np.flatnonzero(ids == self.between) * 4).tolist(), 4 * len(ids)]
+            data, start = ids.tobytes(), 0
+            for w, end in zip(group, ends, strict=True):
+                self.known[w] = data[start:end]
+                start = end + 4
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids as little-endian u32 of each text."""
         split = [split_words(t) for t in texts]
-        new = list({w for words in split for w in words} - self.known.keys())
+        words = set().union(*split)
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
-            new = list({w for words in split for w in words})
-        for w, e in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, "<u4").tobytes()
+            new = list(words)
+        self.learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
