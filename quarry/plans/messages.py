@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import pandas as pd
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from quarry.functions.columns import digits_to_int, digits_to_long, format_milli
 from quarry.operators.dedup import mark_repeats
 from quarry.operators.joins import small_side
 from quarry.operators.sequence import dense_sequence
-from quarry.sources.tables import path_exists, read_table
+from quarry.sources.tables import path_exists, read_table, write_table
 
 CONTENT_FIELDS = ["uuid", "tenantId", "sourceId", "sourceType", "targetId", "contentType", "content", "createdAt"]
 
@@ -109,38 +109,47 @@ class IntakeResult:
     quarantine: DataFrame
 
 
-def intake(raw: DataFrame, principals: DataFrame) -> IntakeResult:
-    """Parse, validate, route and de-duplicate raw send requests."""
-    admitted = admit(parse_requests(raw), principals)
-    ok = admitted.filter(F.col("reject").isNull())
-    marked = mark_repeats(ok, "uuid", "recv_at", "req_id", RESEND_HORIZON_SECONDS, out="is_resend")
-    stored = marked.filter(~F.col("is_resend")).select(
+def judge_requests(raw: DataFrame, principals: DataFrame) -> DataFrame:
+    """Every send request with its ``outcome``: stored, resend or rejected."""
+    admitted = admit(parse_requests(raw), principals).withColumn("_key", F.when(F.col("reject").isNull(), F.col("uuid")))
+    marked = mark_repeats(admitted, "_key", "recv_at", "req_id", RESEND_HORIZON_SECONDS, out="is_resend")
+    outcome = F.when(F.col("reject").isNotNull(), "rejected").when(F.col("is_resend"), "resend").otherwise("stored")
+    return marked.withColumn("outcome", outcome).drop("_key", "is_resend")
+
+
+def by_outcome(judged: DataFrame) -> IntakeResult:
+    """Split judged requests; messages take the id and time of the request that brought them."""
+    stored = judged.filter(F.col("outcome") == "stored").select(
         F.col("req_id").alias("message_id"),
         "req_id", "uuid", "tenant_id", "source_id", "source_type", "target_id", "target_type", "route",
         "content_type", "content", "client_at", F.col("recv_at").alias("created_at"),
     )
-    resends = marked.filter(F.col("is_resend"))
-    quarantine = admitted.filter(F.col("reject").isNotNull()).select("req_id", "recv_at", F.col("reject").alias("reason"))
-    return IntakeResult(stored, resends, quarantine)
+    rejected = judged.filter(F.col("outcome") == "rejected").select("req_id", "recv_at", F.col("reject").alias("reason"))
+    return IntakeResult(stored, judged.filter(F.col("outcome") == "resend"), rejected)
+
+
+def store_intake(raw: DataFrame, principals: DataFrame, folder: str) -> IntakeResult:
+    """Take in requests once and keep them in ``folder``, apart by outcome; a re-run replaces them.
+
+    Later jobs read the stored messages and never parse a request again.
+    """
+    judged = judge_requests(raw, principals)
+    judged.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+    return by_outcome(raw.sparkSession.read.schema(judged.schema).parquet(folder))
 
 
 def read_intake(spark: SparkSession, tables_dir: str) -> IntakeResult:
+    """The requests of the service's tables, taken in and stored in the shared folder."""
     session.prepare(spark)
     raw = read_table(spark, tables_dir, "msg_requests", REQUEST_COLUMNS)
     principals = read_table(spark, tables_dir, "principals", PRINCIPAL_COLUMNS)
-    return intake(raw, principals)
+    return store_intake(raw, principals, session.scratch_path(spark, "messages"))
 
 
 def stored_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_intake(spark, tables_dir).messages
 
 
-def write_intake(result: IntakeResult, out_dir: str, mode: str = "overwrite") -> None:
-    """Persist the messages table and the quarantine, each as its own Parquet table."""
-    result.messages.write.mode(mode).parquet(f"{out_dir}/messages")
-    result.quarantine.write.mode(mode).parquet(f"{out_dir}/quarantine")
-
-
 # ---------------------------------------------------------------- jobs
 
 
@@ -195,13 +204,8 @@ def acks(result: IntakeResult) -> DataFrame:
 
 
 def message_acks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Acks to each sender's topic for new and re-sent messages."""
-    return acks(read_intake(spark, tables_dir))
-
-
-def publish_to_outbox(df: DataFrame, out_dir: str, topic_col: str = "topic", payload_col: str = "payload") -> None:
-    """Append (topic, payload) records to an outbox table, partitioned by nothing so topics stay spread."""
-    df.select(F.col(topic_col).alias("topic"), F.col(payload_col).alias("payload")).write.mode("append").parquet(out_dir)
+    """Acks to each sender's topic for new and re-sent messages, published to the outbox."""
+    return write_table(acks(read_intake(spark, tables_dir)), session.scratch_path(spark, "outbox-acks"))
 
 
 def attachments(messages: DataFrame) -> DataFrame:
@@ -220,12 +224,17 @@ def attachments(messages: DataFrame) -> DataFrame:
 
 
 def attachment_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Attachment records of stored file messages."""
-    return attachments(stored_messages(spark, tables_dir))
+    """The attachments table: a record of every stored file message."""
+    return write_table(attachments(stored_messages(spark, tables_dir)), session.scratch_path(spark, "attachments"))
 
 
 def message_events(messages: DataFrame) -> DataFrame:
     """The messages/add event per message: numbers as strings, nulls left out."""
+    return messages.select("req_id", event_payload().alias("payload"))
+
+
+def event_payload() -> Column:
+    """The event's JSON from the columns of a stored message."""
     def s(c: str):
         return F.col(c).cast("string")
 
@@ -235,8 +244,7 @@ def message_events(messages: DataFrame) -> DataFrame:
         s("target_type").alias("targetType"), s("content_type").alias("contentType"), F.col("content").alias("content"),
         F.unix_millis(F.col("created_at")).cast("string").alias("createdAt"),
     )
-    payload = F.to_json(F.struct(F.lit("messages/add").alias("action"), content.alias("content")))
-    return messages.select("req_id", payload.alias("payload"))
+    return F.to_json(F.struct(F.lit("messages/add").alias("action"), content.alias("content")))
 
 
 def message_event_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,8 +321,8 @@ def assistant_feedback(messages: DataFrame) -> DataFrame:
 
 
 def assistant_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Echo and feedback rows of helper messages."""
-    return assistant_feedback(stored_messages(spark, tables_dir))
+    """The feedback table: helper messages and the topic on which each is echoed."""
+    return write_table(assistant_feedback(stored_messages(spark, tables_dir)), session.scratch_path(spark, "feedback"))
 
 
 # DuckDB statement of the sender enrichment.
@@ -378,11 +386,15 @@ def apply_cancels(messages: DataFrame, attachment_rows: DataFrame, outcomes: Dat
 
 
 def message_cancel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of each recall request."""
-    session.prepare(spark)
-    raw = read_table(spark, tables_dir, "msg_requests", REQUEST_COLUMNS)
-    principals = read_table(spark, tables_dir, "principals", PRINCIPAL_COLUMNS)
-    return cancel_outcomes(parse_requests(raw), intake(raw, principals).messages)
+    """Outcome of each recall request; messages and attachments are written anew without what was recalled."""
+    messages = stored_messages(spark, tables_dir)
+    requests = parse_requests(read_table(spark, tables_dir, "msg_requests", REQUEST_COLUMNS))
+    folder = session.scratch_path(spark, "recalls")
+    outcomes = write_table(cancel_outcomes(requests, messages), f"{folder}/outcomes")
+    left, files = apply_cancels(messages, attachments(messages), outcomes)
+    write_table(left, f"{folder}/messages")
+    write_table(files, f"{folder}/attachments")
+    return outcomes
 
 
 KEY_BYTES = 32
@@ -428,7 +440,7 @@ def encrypt_with_keys(messages: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def message_encrypt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-sender encryption of stored messages with a key table, and the round trip."""
+    """Per-sender encryption of stored messages, and the round trip; all runs share one key table."""
     messages = stored_messages(spark, tables_dir)
-    keys = ensure_keys(messages.select("source_id"), session.scratch_path(spark, "secure_keys"))
+    keys = ensure_keys(messages.select("source_id"), f"{session.checkpoint_root(spark)}/sender-keys")
     return encrypt_with_keys(messages, keys)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from quarry import session
 from quarry.functions.columns import digits_to_int, digits_to_long
 from quarry.operators.sequence import dense_sequence
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, write_table
 
 # Parser options that accept the dirty bodies queue producers write.
 LENIENT_JSON = {
@@ -178,9 +178,10 @@ def poll_and_mark_rows(envelopes: DataFrame) -> DataFrame:
 
 
 def poll_and_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The envelope table after one polling run."""
+    """The envelope table after one polling run, written with every row marked."""
     session.prepare(spark)
-    return poll_and_mark_rows(read_table(spark, tables_dir, "mq_envelopes", ["env_id", "sent_at", "state", "content"]))
+    envelopes = read_table(spark, tables_dir, "mq_envelopes", ["env_id", "sent_at", "state", "content"])
+    return write_table(poll_and_mark_rows(envelopes), session.scratch_path(spark, "envelopes"))
 
 
 TOPIC_SUBSCRIBE_SQL = """

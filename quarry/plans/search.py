@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry import session
 from quarry.functions.text import STOP_WORDS, cjk_tokens, dictionary_tokens, search_tokens
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, write_table
 
 FIELDS = ["title", "content"]
 
@@ -52,16 +52,19 @@ def build_index(docs: DataFrame, fields: list[str] = FIELDS, id_col: str = "id")
     return Index(postings, stats, stored)
 
 
-def write_index(ix: Index, out_dir: str) -> None:
-    """Postings sorted by term (row groups then skip by term range), doc stats, stored fields."""
-    ix.postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "doc_id").write.mode("overwrite").parquet(f"{out_dir}/postings")
-    ix.doc_stats.write.mode("overwrite").parquet(f"{out_dir}/doc_stats")
-    ix.docs.write.mode("overwrite").parquet(f"{out_dir}/docs")
+def store_index(ix: Index, folder: str) -> Index:
+    """Write an index and return it as read back; postings lie in order of term, so a query skips the files of others."""
+    ordered = ix.postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "doc_id")
+    return Index(
+        write_table(ordered, f"{folder}/postings"), write_table(ix.doc_stats, f"{folder}/doc_stats"), write_table(ix.docs, f"{folder}/docs")
+    )
 
 
 def article_index(spark: SparkSession, tables_dir: str) -> Index:
+    """The stored index of the articles: the texts are analysed once, and queries read postings."""
     session.prepare(spark)
-    return build_index(read_table(spark, tables_dir, "articles", ["id", "title", "content"]))
+    built = build_index(read_table(spark, tables_dir, "articles", ["id", "title", "content"]))
+    return store_index(built, session.scratch_path(spark, "article-index"))
 
 
 def search_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,3 +19,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there; a file system that can't be reached raises an error."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a table, replacing what an earlier run left at ``path``, and return it as read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
