@@ -72,14 +72,26 @@ def _labelled_emb(spark, tables_dir):
     return _emb(spark, tables_dir).filter(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
 
 
+KMEANS_STEPS, KMEANS_SEEDS = 20, 10
+
+
 def sq_dist(v_arr, c_arr):
     return F.aggregate(F.zip_with(v_arr, c_arr, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)
 
 
 def kmeans_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """k = 10 clusters, squared distance to the final centre, total cost."""
+    """k = 10 clusters, squared distance to the final centre, total cost.
+
+    Centres are their members' means only once they stand still, so seeds are tried in
+    turn until one gets there within the iterations allowed.
+    """
     df = _emb(spark, tables_dir).cache()
-    model = KMeans(k=10, maxIter=20, seed=SEED, tol=0.0, featuresCol="features").fit(df)
+    for seed in range(SEED, SEED + KMEANS_SEEDS):
+        model = KMeans(k=10, maxIter=KMEANS_STEPS, seed=seed, tol=0.0, featuresCol="features").fit(df)
+        if model.summary.numIter < KMEANS_STEPS:
+            break
+    else:
+        log.warning("no seed of %d reached fixed centres in %d steps", KMEANS_SEEDS, KMEANS_STEPS)
     centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
     out = model.transform(df).select(
         "vec_id", F.col("prediction").cast("int").alias("cluster"),
@@ -248,12 +260,13 @@ def doc_quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def doc_quality_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2-fold cross-validation over hashed slots x regularization by ROC area; the best is refit and saved."""
-    data = _labelled_docs(spark, tables_dir).cache()
+    data = _labelled_docs(spark, tables_dir)
+    data = data.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(2)).cast("int")).cache()
     pipe = text_pipeline()
     hashing, lr = pipe.getStages()[1], pipe.getStages()[2]
     grid = ParamGridBuilder().addGrid(hashing.numFeatures, [10, 100, 1000]).addGrid(lr.regParam, [0.1, 0.01]).build()
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"),
-                        numFolds=2, seed=SEED)
+                        numFolds=2, foldCol="fold")
     model = cv.fit(data)
     rows = [(int(m[hashing.numFeatures]), float(m[lr.regParam]), float(a)) for m, a in zip(grid, model.avgMetrics)]
     best = max(rows, key=lambda r: (r[2], -r[0], r[1]))

@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.plans import mining as MI
@@ -66,3 +67,11 @@ def test_itemset_support(spark, sf01):
     fi = MI.frequent_itemsets(spark, sf01)
     n = MI.brand_baskets(spark.read.parquet(f"{sf01}/lineitem.parquet"), spark.read.parquet(f"{sf01}/part.parquet")).count()
     assert fi.agg(F.min("freq")).first()[0] >= math.ceil(0.01 * n)
+
+
+def test_cluster_centres_are_means_of_members(spark, sf01):
+    rows = MO.kmeans_clustering(spark, sf01).join(spark.read.parquet(f"{sf01}/embeddings.parquet").select("vec_id", "embedding"), "vec_id").collect()
+    for c in {r.cluster for r in rows}:
+        own = [r for r in rows if r.cluster == c]
+        x = np.array([r.embedding for r in own], float)
+        assert np.allclose(((x - x.mean(0)) ** 2).sum(1), [r.dist2 for r in own], atol=1e-6)
