@@ -17,6 +17,7 @@ import re
 import zlib
 from functools import lru_cache
 from itertools import accumulate
+from itertools import compress as compress_by
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,14 @@ END = 1
 REMEMBERED = 1_500_000
 #: A word that is one token, set between words that are encoded together; how many go together.
 BETWEEN, TOGETHER = "\x01", 200
+#: Lower-case letters that normalizing leaves alone, and marks that always make tokens apart from letters before them.
+LETTERS, MARKS = re.compile("[a-zß-öø-ÿ]+"), '.,;:!?$%&#*()-"'
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """Each pair's place in a table of 2**20, by multiplicative hashing."""
+    odd, width = (2654435769, 32) if pairs.dtype == np.uint32 else (11400714819323198485, 64)
+    return (pairs * pairs.dtype.type(odd)) >> pairs.dtype.type(width - 20)
 
 
 def compress(ids: np.ndarray, free: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,10 +72,11 @@ def compress(ids: np.ndarray, free: int) -> tuple[np.ndarray, np.ndarray]:
         bits = np.uint32(16) if chosen.dtype == np.uint32 else np.uint64(32)
         first, second = (chosen >> bits).astype(np.uint32), (chosen & chosen.dtype.type((1 << int(bits)) - 1)).astype(np.uint32)
         size = free + len(rules)
-        opens, closes = np.zeros(size, bool), np.zeros(size, bool)
-        opens[first], closes[second] = True, True
-        at = np.flatnonzero(opens[seq[:-1]] & closes[seq[1:]])
-        which = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
+        listed = np.full(1 << 20, -1, np.int32)  # of chosen pairs that share a slot, one is replaced in this round
+        listed[_slots(chosen)] = np.arange(len(chosen))
+        which = listed[_slots(pairs)]
+        at = np.flatnonzero(which >= 0)
+        which = which[at]
         hit = chosen[which] == pairs[at]
         at, which = at[hit], which[hit]
         run = np.concatenate(([True], at[1:] != at[:-1] + 1))  # in a run of overlapping pairs, every other one stays
@@ -139,26 +149,45 @@ def split_words(text: str) -> list[str]:
 
 
 class WordEncoder:
-    """Encodes words apart: the tokenizer drops white space, and no token reaches over it."""
+    """Encodes words apart: the tokenizer drops white space and case, and no token reaches over white space.
+
+    Most words are letters with marks behind them. The two are encoded apart, the letters in
+    lower case and without the tokenizer's normalizing and splitting, which would not change them.
+    """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.plain = Tokenizer.from_str(definition)
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.known: dict[str, bytes] = {"": b""}
         (self.between,) = self.library.encode(BETWEEN, add_special_tokens=False).ids
 
     def learn(self, words: list[str]) -> None:
         """Remember the ids of new words, as little-endian u32."""
+        known = self.known
+        bare = [w.rstrip(MARKS) for w in words]
+        lower = [b.lower() for b in bare]
+        plain = list(map(LETTERS.fullmatch, lower))
+        marks = [w[len(b) :] if p else w for w, b, p in zip(words, bare, plain)]
+        self._ask(self.plain, [w for w in set(compress_by(lower, plain)) if w not in known])
+        self._ask(self.library, [w for w in set(marks) if w not in known])
+        for w, low, mark, p in zip(words, lower, marks, plain):
+            if p:
+                known[w] = known[low] + known[mark] if mark else known[low]
+
+    def _ask(self, library, words: list[str]) -> None:
         alone = [w for w in words if BETWEEN in w]
-        for w, e in zip(alone, self.library.encode_batch_fast(alone, add_special_tokens=False)):
+        for w, e in zip(alone, library.encode_batch_fast(alone, add_special_tokens=False)):
             self.known[w] = np.array(e.ids, "<u4").tobytes()
         if alone:
             words = [w for w in words if BETWEEN not in w]
         groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
         joined = [f" {BETWEEN} ".join(group) for group in groups]
-        for group, e in zip(groups, self.library.encode_batch_fast(joined, add_special_tokens=False)):
+        for group, e in zip(groups, library.encode_batch_fast(joined, add_special_tokens=False)):
             ids = np.array(e.ids, "<u4")
             ends = [*(np.flatnonzero(ids == self.between) * 4).tolist(), 4 * len(ids)]
             data, start = ids.tobytes(), 0
@@ -170,12 +199,13 @@ class WordEncoder:
         """Ids as little-endian u32 of each text."""
         split = [split_words(t) for t in texts]
         words = set().union(*split)
-        new = [w for w in words if w not in self.known]
+        here = dict(zip(words, map(self.known.get, words)))  # a small table, which the processor's cache holds
+        new = [w for w, ids in here.items() if ids is None]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list(words)
+            self.known = {"": b""}
         self.learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        here.update(zip(new, map(self.known.__getitem__, new)))
+        return [b"".join(map(here.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)

@@ -12,7 +12,7 @@ from quarry import session
 from quarry.llm import hash_forest, pieces, token_files, warc
 
 #: Made-up texts with what tokenizers treat specially.
-ODD = ["", "  ", " a  b ", "\n\n x\n", "ｆ 中文 \x00 ▁▁a <s> <0x0A> </s>", "a" * 300, " " * 40, "it's <|endoftext|> 12 don't", "é ́x İ ΣΑΣ.", "x\x1fy z"]
+ODD = ["", "  ", " a  b ", "\n\n x\n", "ｆ 中文 \x00 ▁▁a <s> <0x0A> </s>", "a" * 300, " " * 40, "it's <|endoftext|> 12 don't", "é ́x İ ΣΑΣ.", "x\x1fy z", "Ab!! ÀB?. Àb. ß-ß KK. don't.'s (x) --"]
 
 
 @pytest.fixture(scope="module")
