@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry import session
 from quarry.functions.logparse import ACCESS_LOG_PATTERN, parse_access_log
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, write_table
 
 
 def parse_lines(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
@@ -41,10 +41,10 @@ def line_counts(df: DataFrame, col: str, out: str = "n") -> DataFrame:
 
 
 def access_log_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests and bytes per client address, user and request line."""
+    """Write the report of requests and bytes per client address, user and request line, and return it."""
     session.prepare(spark)
     lines = read_table(spark, tables_dir, "access_lines", ["line"])
-    return log_stats(lines)
+    return write_table(log_stats(lines), session.scratch_path(spark, "access-report"))
 
 
 def access_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,9 +62,11 @@ def unreadable(envelopes: DataFrame) -> DataFrame:
 
 
 def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Leniently decoded envelope bodies."""
+    """Leniently decoded envelope bodies; those that cannot be read are also set aside in a table."""
     session.prepare(spark)
-    return decode(read_table(spark, tables_dir, "mq_envelopes", ["env_id", "content"]))
+    envelopes = read_table(spark, tables_dir, "mq_envelopes", ["env_id", "content"])
+    write_table(unreadable(envelopes), session.scratch_path(spark, "unreadable-envelopes"))
+    return decode(envelopes)
 
 
 PARAM_SCHEMA = T.StructType([T.StructField("amount", T.StringType()), T.StructField("note", T.StringType())])

@@ -55,6 +55,7 @@ def test_lenient_decode(spark):
     assert got[3].ok and got[3].error_msg == "x\ty"
     assert not got[4].ok and got[4].body_id is None
     assert not got[5].ok
+    assert {r.env_id for r in queue.unreadable(df).collect()} == {4, 5}
     paths = {(r.env_id, r.path): r.value for r in queue.extract_paths(df).collect()}
     assert paths[(2, "params.amount")] == "5" and paths[(2, "viewId")] == "12" and paths[(1, "params.note")] is None
 

@@ -107,3 +107,9 @@ def test_hashed_and_vectors(spark, sf01):
     assert h.filter(F.abs(F.aggregate("counts", F.lit(0.0), lambda a, x: a + x) - F.col("n_tokens")) > 1e-9).count() == 0
     v = T.word_vectors(spark, sf01)
     assert v.filter(F.size("vector") != 3).count() == 0
+
+
+def test_one_text_line_per_word(spark, tmp_path):
+    counts = spark.createDataFrame([("a", 2), ("b\nc\t", 1), ("\\n", 3), ("", 4)], "word string, count long")
+    T.write_counts_text(counts, f"{tmp_path}/lines")
+    assert sorted(r.value for r in spark.read.text(f"{tmp_path}/lines").collect()) == sorted(["a\t2", "b\\nc\\t\t1", "\\\\n\t3", "\t4"])
