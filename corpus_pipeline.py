@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token counts and digests of the encoded texts."""
+    """The encoded texts: token ids, with their counts and digests."""
     return pieces.encode_documents(docs)
 
 

@@ -12,12 +12,12 @@ run of spaces with what follows), and frequent units are looked up.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +113,7 @@ def encoder(model: bytes) -> PieceEncoder:
 
 
 def round_trip(docs: DataFrame, text: Column, carry: list[str], model_path: str) -> DataFrame:
-    """``doc`` (the columns to carry along), ``n_tokens`` and digests of the ids and of the text decoded from them.
+    """``doc`` (the columns to carry along), ``ids`` and ``decoded``, the text that they give back.
 
     A null text is an empty one, which has no ids. The model is read once, on the driver.
     """
@@ -125,28 +125,38 @@ def round_trip(docs: DataFrame, text: Column, carry: list[str], model_path: str)
         import pyarrow as pa
 
         e = encoder(model.value)
-        spelled = [str(i) for i in range(e.library.get_piece_size())]
         for batch in batches:
-            counts, ids_sha, text_sha = [], [], []
-            for at in range(batch.num_rows):
-                ids = e.encode(batch.column(1)[at].as_py())
-                counts.append(len(ids))
-                ids_sha.append(hashlib.sha256(",".join(map(spelled.__getitem__, ids)).encode()).hexdigest())
-                text_sha.append(hashlib.sha256(e.decode(ids).encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())],
-                names=["doc", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+            for at in range(0, batch.num_rows, 512):
+                some = batch.slice(at, 512)
+                ids, decoded = [], []
+                for text in some.column(1):
+                    found = e.encode(text.as_py())
+                    ids.append(np.array(found, np.int32))
+                    decoded.append(e.decode(found))
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))), pa.array(decoded, pa.string())], names=["doc", "ids", "decoded"]
+                )
 
     kind = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(work, f"doc {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
-
-
-def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token count and digests of every document; the model comes from the folder in TOKENIZER_DIR."""
-    return encode_documents(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    return rows.mapInArrow(work, f"doc {kind}, ids array<int>, decoded string")
 
 
 def encode_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``ids``, their number and digests of the ids and of the text decoded from them.
+
+    The model comes from the folder in TOKENIZER_DIR.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return round_trip(docs, F.col("text"), ["doc_id"], model).select("doc.doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    return round_trip(docs, F.col("text"), ["doc_id"], model).select(
+        "doc.doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and digests of every document."""
+    return encode_documents(read_table(spark, tables_dir, "documents", ["doc_id", "text"])).drop("ids")

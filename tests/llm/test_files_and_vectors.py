@@ -1,5 +1,6 @@
 """Archives, tokenizers, token files and neighbours: round trips, library comparisons and recall."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -45,6 +46,18 @@ def test_pieces_equal_the_library(texts):
         assert e.encode(text) == e.library.encode(text), text
 
 
+def test_encoded_documents_keep_their_ids(spark, texts):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(model, "rb") as f:
+        library = pieces.PieceEncoder(f.read()).library
+    df = spark.createDataFrame([*enumerate(texts), (-1, None)], "doc_id long, text string")
+    for r in pieces.round_trip(df, F.col("text"), ["doc_id"], model).collect():
+        ids = library.encode(texts[r.doc.doc_id] if r.doc.doc_id >= 0 else "")
+        assert (r.ids, r.decoded) == (ids, library.decode(ids))
+    for r in pieces.encode_documents(df).collect():
+        assert r.n_tokens == len(r.ids) and r.ids_sha256 == hashlib.sha256(",".join(map(str, r.ids)).encode()).hexdigest()
+
+
 def test_words_equal_the_library(texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as f:
         e = token_files.WordEncoder(f.read())
