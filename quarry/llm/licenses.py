@@ -19,9 +19,9 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that always count, whatever else covers them.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-#: label | names of the license as words | keyword that any text naming it holds
+#: label | names of the license as words | keywords, words or their beginnings, of which every name holds one
 NAMES = """
-mit | mit(?: expat)?|expat | mit
+mit | mit(?: expat)?|expat | mit|expat
 mit-0 | mit (?:0|no attribution) | mit
 apache-1.0 | apache(?: software)?(?: license)?(?: version)? 1 0 | apache
 apache-1.1 | apache(?: software)?(?: license)?(?: version)? 1 1 | apache
@@ -29,16 +29,16 @@ apache-2.0 | apache(?: software)?(?: license)?(?: version)? 2(?: 0)? | apache
 gpl-1.0 | (?:gnu )?(?:gpl|general public license)(?: version| v)? ?1(?: 0)?|gplv1 | gpl|general
 gpl-2.0 | (?:gnu )?(?:gpl|general public license)(?: version| v)? ?2(?: 0)?|gplv2 | gpl|general
 gpl-3.0 | (?:gnu )?(?:gpl|general public license)(?: version| v)? ?3(?: 0)?|gplv3 | gpl|general
-lgpl-2.0 | (?:gnu )?(?:lgpl|(?:lesser|library) general public license)(?: version| v)? ?2(?: 0)?|lgplv2 | lgpl|library
-lgpl-2.1 | (?:gnu )?(?:lgpl|(?:lesser|library) general public license)(?: version| v)? ?2 1|lgplv2 1 | lgpl|lesser
+lgpl-2.0 | (?:gnu )?(?:lgpl|(?:lesser|library) general public license)(?: version| v)? ?2(?: 0)?|lgplv2 | lgpl|library|lesser
+lgpl-2.1 | (?:gnu )?(?:lgpl|(?:lesser|library) general public license)(?: version| v)? ?2 1|lgplv2 1 | lgpl|library|lesser
 lgpl-3.0 | (?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?3(?: 0)?|lgplv3 | lgpl|lesser
 agpl-1.0 | affero(?: general public license)?(?: version)? 1(?: 0)? | affero
 agpl-3.0 | (?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?3(?: 0)?|agplv3 | agpl|affero
 bsd-1-clause | bsd 1 clause|1 clause bsd | bsd
-bsd-2-clause | bsd 2 clause|(?:2|two) clause bsd|simplified bsd|freebsd | bsd
+bsd-2-clause | bsd 2 clause|(?:2|two) clause bsd|simplified bsd|freebsd | bsd|freebsd
 bsd-3-clause | bsd 3 clause|(?:3|three) clause bsd|(?:new|revised|modified) bsd | bsd
 bsd-4-clause | bsd 4 clause|(?:4|four) clause bsd|(?:original|old) bsd | bsd
-0bsd | 0bsd|zero clause bsd|bsd 0 clause | bsd
+0bsd | 0bsd|zero clause bsd|bsd 0 clause | bsd|0bsd
 mpl-1.0 | (?:mpl|mozilla public license)(?: version)? 1 0 | mpl|mozilla
 mpl-1.1 | (?:mpl|mozilla public license)(?: version)? 1 1 | mpl|mozilla
 mpl-2.0 | (?:mpl|mozilla public license)(?: version)? 2(?: 0)? | mpl|mozilla

@@ -89,6 +89,46 @@ def test_license_places(docs):
     assert len(licenses.rules()) > 200
 
 
+def spellings(parsed):
+    """All texts that a parsed pattern of letters, choices and optional parts matches."""
+    out = [""]
+    for kind, value in parsed:
+        if str(kind) == "LITERAL":
+            some = [chr(value)]
+        elif str(kind) == "IN":
+            some = [chr(c) for _, c in value]
+        elif str(kind) == "BRANCH":
+            some = [x for branch in value[1] for x in spellings(branch)]
+        elif str(kind) == "SUBPATTERN":
+            some = spellings(value[3])
+        else:
+            assert str(kind) == "MAX_REPEAT" and value[:2] == (0, 1)
+            some = ["", *spellings(value[2])]
+        out = [a + b for a in out for b in some]
+    return out
+
+
+def test_every_license_name_passes_the_filters():
+    for label, names, keyword in licenses._table(licenses.NAMES):
+        missed = [n for n in spellings(re._parser.parse(names)) if not re.search(f" (?:{keyword})", f" {n} ")]
+        assert not missed, label
+    for *_, form in licenses._table(licenses.FORMS):
+        assert all(re.search(licenses.GATE, f" {x} ") for x in spellings(re._parser.parse(form.replace("{}", "name"))))
+
+
+def test_licenses_named_without_their_family(spark):
+    texts = {
+        "0bsd": "SPDX-License-Identifier: 0BSD",
+        "bsd-2-clause": "released under the FreeBSD license",
+        "mit": "licensed under the Expat license",
+        "lgpl-2.0": "licensed under the GNU Lesser General Public License version 2",
+        "lgpl-2.1": "licensed under the GNU Library General Public License version 2.1",
+    }
+    found = licenses.detect(spark.createDataFrame(list(texts.items()), "label string, text string"), F.col("text"), ["label"])
+    for r in found.select("doc.label", "detections").collect():
+        assert r.label in {s.label for s in r.detections}
+
+
 def test_repeated_bytes(spark, docs):
     texts = [(r.doc_id, r.text) for r in docs.collect()] + [(-5, "zz" + LINE[:52] + "é" + LINE), (200, "é" * 25 + LINE * 3)]
     df = spark.createDataFrame(texts, "doc_id long, text string")
