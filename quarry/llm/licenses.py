@@ -8,6 +8,8 @@ array work inside one row: nothing is shuffled.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,6 +108,12 @@ FORMS = """
 1 | 0.6 | (?:{}) licen[cs]ed?
 """
 
+#: The same for names that stand alone, only of licenses whose label has a version: "mit" or "zlib" alone may mean anything.
+BARE = """
+1 | 0.6 | (?:{})
+"""
+VERSIONED = re.compile(r"-\d+\.\d")
+
 #: label | priority | weight | regex of a text's own wording | keyword
 WORDINGS = """
 mit | 4 | 1.0 | permission is hereby granted free of charge to any person obtaining a copy | hereby
@@ -123,6 +131,12 @@ proprietary | 2 | 0.6 | all rights reserved | reserved
 #: Every rule needs one of these; texts without any are not looked at further.
 GATE = r" (?:licen[cs]|spdx|permission is|permission to|redistribut|neither the name|free and un|without any express|public domain|all rights|you may not use|released|distributed|published|available|covered)"
 
+#: Marks around a match; neither is in a text of words. Priorities are below PRIORITIES.
+BEGIN, END = "\x01", "\x02"
+PRIORITIES = 5
+#: Spans of one block when looking for the outermost.
+BLOCK = 64
+
 
 def _table(text: str) -> list[list[str]]:
     return [[cell.strip() for cell in line.rsplit(" | ")] for line in text.strip().splitlines()]
@@ -133,20 +147,24 @@ def rules() -> list[tuple[str, int, float, str, str, bool]]:
     out = [(label, 0, 0.5, phrase, phrase, True) for label, phrase in PHRASES.items()]
     out += [(label, int(p), float(w), regex, word, False) for label, p, w, regex, word in _table(WORDINGS)]
     for label, name, word in _table(NAMES):
-        out += [(label, int(p), float(w), form.replace("{}", name), word, False) for p, w, form in _table(FORMS)]
+        forms = _table(FORMS) + (_table(BARE) if VERSIONED.search(label) else [])
+        out += [(label, int(p), float(w), form.replace("{}", name), word, False) for p, w, form in forms]
     return sorted(out, key=lambda r: -r[1])
 
 
-def _rule_array() -> Column:
-    one = lambda label, priority, weight, regex, word, base: F.struct(
-        F.lit(label).alias("label"),
-        F.lit(priority).alias("priority"),
-        F.lit(weight).alias("weight"),
-        F.lit(f" (?:{regex})(?= )").alias("regex"),
-        F.lit(f" (?:{word})").alias("keyword"),
-        F.lit(base).alias("base"),
-    )
-    return F.array(*[one(*r) for r in rules()])
+def _rule_groups() -> Column:
+    """The rules by keywords, so that a text is searched for these once a group."""
+    groups: dict[str, list[Column]] = {}
+    for label, priority, weight, regex, word, base in rules():
+        rule = F.struct(
+            F.lit(label).alias("label"),
+            F.lit(priority).alias("priority"),
+            F.lit(weight).alias("weight"),
+            F.lit(f" (?:{regex})(?= )").alias("regex"),
+            F.lit(base).alias("base"),
+        )
+        groups.setdefault(f" (?:{word})", []).append(rule)
+    return F.array(*[F.struct(F.lit(word).alias("keyword"), F.array(*found).alias("rules")) for word, found in groups.items()])
 
 
 def _spaces(text: Column) -> Column:
@@ -156,38 +174,51 @@ def _spaces(text: Column) -> Column:
 def _places(found: Column) -> Column:
     """Where the matches of one rule start and end, counted in words.
 
-    ``found`` has the matches and the text between them; every word has one space before it.
+    In the text, every match stands between two marks. A match begins with the space before
+    its first word, so its first mark is at the end of the word before.
     """
-    spans = "array<struct<start:int,end:int,priority:int,weight:double,label:string,base:boolean>>"
-
-    def add(a: Column, i: Column) -> Column:
-        start = a["end"] + _spaces(found["between"][i])
-        end = start + _spaces(found["matches"][i])
-        rule = found["rule"]
-        span = F.struct(
-            start.alias("start"), end.alias("end"), rule["priority"].alias("priority"), rule["weight"].alias("weight"), rule["label"].alias("label"), rule["base"].alias("base")
+    rule = found["rule"]
+
+    def spans(words: Column) -> Column:
+        at = lambda mark: F.filter(F.transform(words, lambda w, i: F.when(F.contains(w, F.lit(mark)), i)), lambda i: i.isNotNull())
+        return F.zip_with(
+            at(BEGIN),
+            at(END),
+            lambda start, end: F.struct(
+                start.alias("start"), end.alias("end"), rule["priority"].alias("priority"), rule["weight"].alias("weight"), rule["label"].alias("label"), rule["base"].alias("base")
+            ),
         )
-        return F.struct(end.alias("end"), F.concat(a["spans"], F.array(span)).alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("end"), F.array().cast(spans).alias("spans"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(found["matches"]) - 1), begin, add, lambda a: a["spans"])
+    return bind(F.split(found["marked"], " "), spans)
+
+
+def _reach(spans: Column, start: Column) -> Column:
+    """How far spans reach, by priority, given how far those before them do."""
+    return F.transform(start, lambda end, p: F.greatest(end, F.array_max(F.transform(spans, lambda s: F.when(s["priority"] == p, s["end"])))))
 
 
 def _outermost(spans: Column) -> Column:
-    """Spans that don't lie inside one of higher priority, or of the same priority and longer."""
-    top = 5
+    """Spans that don't lie inside one of higher priority, or of the same priority and longer.
+
+    Spans are taken in order, in blocks, as what is kept so far is copied with every span.
+    """
+    nothing = F.array(*[F.lit(-1)] * PRIORITIES)
 
     def add(a: Column, s: Column) -> Column:
-        inside = F.exists(F.slice(a["reach"], s["priority"] + 1, top), lambda end: end >= s["end"])
+        inside = F.exists(F.slice(a["reach"], s["priority"] + 1, PRIORITIES), lambda end: end >= s["end"])
         reach = F.transform(a["reach"], lambda end, p: F.when(p == s["priority"], F.greatest(end, s["end"])).otherwise(end))
         return F.struct(reach.alias("reach"), F.when(inside, a["kept"]).otherwise(F.concat(a["kept"], F.array(s))).alias("kept"))
 
-    in_order = F.array_sort(
-        spans,
-        lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).when(a["end"] != b["end"], b["end"] - a["end"]).otherwise(b["priority"] - a["priority"]),
-    )
-    begin = F.struct(F.array(*[F.lit(-1)] * top).alias("reach"), F.slice(spans, 1, 0).alias("kept"))
-    return F.aggregate(in_order, begin, add, lambda a: a["kept"])
+    def by_block(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.array(nothing), lambda a, block: F.concat(a, F.array(_reach(block, F.element_at(a, -1)))))
+        outer = lambda block, reach: F.aggregate(block, F.struct(reach.alias("reach"), F.slice(block, 1, 0).alias("kept")), add, lambda a: a["kept"])
+        return bind(before, lambda before: F.flatten(F.transform(blocks, lambda block, i: outer(block, before[i]))))
+
+    def blocks(ordered: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(ordered), F.lit(BLOCK)), lambda at: F.slice(ordered, at + 1, BLOCK))
+
+    in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], -s["end"], -s["priority"], s.alias("span"))))
+    return bind(bind(F.transform(in_order, lambda s: s["span"]), blocks), by_block)
 
 
 def detect(docs: DataFrame, text: Column, carry: list[str]) -> DataFrame:
@@ -203,12 +234,9 @@ def detect(docs: DataFrame, text: Column, carry: list[str]) -> DataFrame:
         t = F.regexp_replace(t, F.lit("^  +|  +$"), F.lit(" "))
 
         def spans(t: Column) -> Column:
-            gated = F.filter(_rule_array(), lambda r: F.rlike(t, r["keyword"]))
-            looked = F.transform(
-                gated,
-                lambda r: F.struct(r.alias("rule"), F.regexp_extract_all(t, r["regex"], F.lit(0)).alias("matches"), F.split(t, r["regex"], -1).alias("between")),
-            )
-            return F.flatten(F.transform(F.filter(looked, lambda x: F.size(x["matches"]) > 0), _places))
+            gated = F.flatten(F.transform(F.filter(_rule_groups(), lambda g: F.rlike(t, g["keyword"])), lambda g: g["rules"]))
+            looked = F.transform(gated, lambda r: F.struct(r.alias("rule"), F.regexp_replace(t, r["regex"], F.lit(f"{BEGIN}$0{END}")).alias("marked")))
+            return F.flatten(F.transform(F.filter(looked, lambda x: F.length(x["marked"]) > F.length(t)), _places))
 
         return bind(t, lambda t: F.struct((_spaces(t) - 1).cast("long").alias("n_words"), F.when(t.rlike(GATE), spans(t)).alias("spans")))
 
