@@ -109,10 +109,20 @@ class IntakeResult:
     quarantine: DataFrame
 
 
-def judge_requests(raw: DataFrame, principals: DataFrame) -> DataFrame:
-    """Every send request with its ``outcome``: stored, resend or rejected."""
+def judge_requests(raw: DataFrame, principals: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Every send request with its ``outcome``: stored, resend or rejected.
+
+    ``earlier`` has ``uuid``, ``recv_at`` and ``req_id`` of messages stored before these requests came.
+    """
     admitted = admit(parse_requests(raw), principals).withColumn("_key", F.when(F.col("reject").isNull(), F.col("uuid")))
+    if earlier is not None:
+        # Only the last stored message of a uuid tells whether a later request repeats it.
+        last = earlier.groupBy(F.col("uuid").alias("_key")).agg(F.max(F.struct("recv_at", "req_id")).alias("m"))
+        known = last.join(admitted.select("_key").distinct(), "_key", "left_semi").select("_key", "m.recv_at", "m.req_id", F.lit(True).alias("_known"))
+        admitted = admitted.withColumn("_known", F.lit(False)).unionByName(known, allowMissingColumns=True)
     marked = mark_repeats(admitted, "_key", "recv_at", "req_id", RESEND_HORIZON_SECONDS, out="is_resend")
+    if earlier is not None:
+        marked = marked.where(~F.col("_known")).drop("_known")
     outcome = F.when(F.col("reject").isNotNull(), "rejected").when(F.col("is_resend"), "resend").otherwise("stored")
     return marked.withColumn("outcome", outcome).drop("_key", "is_resend")
 
