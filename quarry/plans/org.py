@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import session
-from quarry.sources.tables import read_table
+from quarry.operators.joins import small_side
+from quarry.sources.tables import read_table, write_table
 
 DEPT, PERSON = 11, 2
 
@@ -79,6 +80,38 @@ def department_paths(paths: DataFrame) -> DataFrame:
     return paths.filter(F.col("security_type") == DEPT).select("path").distinct()
 
 
+def move_departments(paths: DataFrame, moves: DataFrame) -> DataFrame:
+    """Every row with its path after the moves; ``moves`` has ``tenant_id``, ``source`` and ``parent`` paths, one a tenant.
+
+    The department at ``source`` comes to stand under ``parent``, with all that is beneath it.
+    """
+    m = small_side(moves.select(F.col("tenant_id").alias("_tenant"), "source", "parent"))
+    j = paths.join(m, F.col("tenant_id") == F.col("_tenant"), "left")
+    moved = F.coalesce(F.startswith("path", F.col("source")), F.lit(False))
+    own_name = F.concat(F.substring_index(F.rtrim("source", F.lit("/")), "/", -1), F.lit("/"))
+    new_path = F.concat("parent", own_name, F.expr("substring(path, length(source) + 1)"))
+    return j.select(
+        F.when(moved, new_path).otherwise(F.col("path")).alias("path"), F.col("path").alias("old_path"),
+        *[c for c in paths.columns if c != "path"], moved.alias("moved"),
+    )
+
+
+def usual_moves(paths: DataFrame) -> DataFrame:
+    """One move per tenant: its second department path in order goes under the last that isn't beneath it."""
+    depts = paths.filter(F.col("security_type") == DEPT).select("tenant_id", "path")
+    first = small_side(depts.groupBy("tenant_id").agg(F.min("path").alias("_first")))
+    source = depts.join(first, "tenant_id").where("path > _first").groupBy("tenant_id").agg(F.min("path").alias("source"))
+    others = depts.join(small_side(source), "tenant_id").where(~F.startswith("path", F.col("source")))
+    return others.groupBy("tenant_id", "source").agg(F.max("path").alias("parent"))
+
+
+def department_move(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The paths table after one department of each tenant has moved, written as a new snapshot."""
+    session.prepare(spark)
+    paths = read_table(spark, tables_dir, "org_paths", ["path", "security_type", "ref", "path_source", "tenant_id"])
+    return write_table(move_departments(paths, usual_moves(paths)), session.scratch_path(spark, "org-paths"))
+
+
 SUBTREE_SQL = """
 WITH d AS (SELECT DISTINCT path AS dpath, ref AS dept_id FROM org_paths WHERE security_type = 11)
 SELECT DISTINCT d.dept_id, o.ref AS member_id, CASE WHEN o.security_type = 2 THEN 'person' ELSE 'dept' END AS kind
