@@ -1,33 +1,53 @@
 """Drop repeats of a key within a time horizon of the last kept row.
 
-Rows of one key are taken in time order. The first is kept; a later row is a
-repeat when it arrives less than ``horizon`` after the last *kept* row of its
-key, otherwise it is kept too. Rows with a null key are always kept.
+Rows of one key are taken in time order. The first is kept; a later row is a repeat when it
+arrives less than ``horizon`` after the last *kept* row of its key, otherwise it is kept too.
+Rows with a null key or time are always kept.
 
-Plan: one window per key gives the gap to the previous row. A gap of at
-least the horizon starts a new chain, whose first row is certainly kept. A row
-less than a horizon after its chain's start is certainly a repeat (every row
-between was a repeat too). Only chains that span more than a horizon with
-short gaps need the sequential rule; those few rows go through a grouped
-pandas function that walks kept rows with binary-search jumps.
+Time is cut into slices one horizon long, so at most one row of a key is kept in a slice.
+Every slice is reduced to its first row and last time, which tell the kept rows except where
+the last kept row stands in the way of part of a slice. Such slices are looked up again for
+the first row after it. So a key with most of all rows is spread over all tasks, and what is
+known of it in one place is a row for each slice. The rows themselves are never shuffled
+while the keys that repeat are few.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from quarry import session
+from quarry.operators.joins import small_side
+from quarry.sources.tables import write_table
 
-def _greedy_keep(times: np.ndarray, horizon: int) -> np.ndarray:
-    keep = np.zeros(len(times), dtype=bool)
-    i = 0
-    while i < len(times):
-        keep[i] = True
-        i = int(np.searchsorted(times, times[i] + horizon, side="left"))
-    return keep
+
+def kept_rows(times: DataFrame, horizon: int) -> DataFrame:
+    """``key`` and the ``ids`` of its kept rows, for every key with several rows; ``times`` has key, t and id."""
+    slices = times.withColumn("slice", F.expr(f"(t - pmod(t, {horizon})) div {horizon}"))
+    facts = slices.groupBy("key", "slice").agg(F.min(F.struct("t", "id")).alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("n"))
+    left = facts.groupBy("key").agg(F.sum("n").alias("n"), F.array_sort(F.collect_list(F.struct("slice", "first", "last"))).alias("slices"))
+    left = left.where("n > 1").select("key", "slices", F.expr("slice(array(slices[0].first), 1, 0)").alias("kept"))
+    # ``part`` is the slice in which the next kept row is to be looked up.
+    walk = F.expr(f"""
+        aggregate(slices, named_struct('kept', kept, 'part', cast(null as bigint)), (a, s) -> CASE
+            WHEN a.part IS NOT NULL THEN a
+            WHEN size(a.kept) = 0 OR s.first.t >= element_at(a.kept, -1).t + {horizon}
+                THEN named_struct('kept', concat(a.kept, array(s.first)), 'part', cast(null as bigint))
+            WHEN s.last < element_at(a.kept, -1).t + {horizon} THEN a
+            ELSE named_struct('kept', a.kept, 'part', s.slice) END)
+    """)
+    done = None
+    while True:
+        walked = left.select("key", "slices", walk.alias("w")).select("key", "slices", "w.*").checkpoint()
+        settled = walked.where("part IS NULL").select("key", F.col("kept.id").alias("ids"))
+        done = settled if done is None else done.union(settled)
+        partly = walked.where("part IS NOT NULL")
+        if partly.isEmpty():
+            return done
+        after = partly.select("key", F.col("part").alias("slice"), F.expr(f"element_at(kept, -1).t + {horizon}").alias("after"))
+        found = slices.join(after, ["key", "slice"]).where("t >= after").groupBy("key").agg(F.min(F.struct("t", "id")).alias("next"))
+        left = partly.join(found, "key").select("key", F.expr("filter(slices, s -> s.slice > part)").alias("slices"), F.expr("concat(kept, array(next))").alias("kept"))
 
 
 def mark_repeats(
@@ -38,33 +58,16 @@ def mark_repeats(
     horizon_seconds: int = 86400,
     out: str = "is_repeat",
 ) -> DataFrame:
-    """Add boolean ``out``: true for rows that repeat a kept row of ``key`` within the horizon."""
-    horizon = horizon_seconds * 1_000_000
-    w = Window.partitionBy(key).orderBy(ts, tie)
-    keyed = df.filter(F.col(key).isNotNull())
-    nulls = df.filter(F.col(key).isNull()).withColumn(out, F.lit(False))
-
-    t = F.unix_micros(F.col(ts))
-    step = keyed.withColumn("_t", t).withColumn("_prev", F.lag("_t").over(w))
-    step = step.withColumn("_start", F.col("_prev").isNull() | ((F.col("_t") - F.col("_prev")) >= horizon))
-    step = step.withColumn(
-        "_chain", F.last(F.when(F.col("_start"), F.col("_t")), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    step = step.withColumn(
-        "_state",
-        F.when(F.col("_start"), F.lit(0)).when((F.col("_t") - F.col("_chain")) < horizon, F.lit(1)).otherwise(F.lit(2)),
-    )
-    step = step.withColumn("_open", F.max(F.col("_state") == 2).over(Window.partitionBy(key, "_chain")))
-
-    settled = step.filter(~F.col("_open")).withColumn(out, F.col("_state") == 1)
-    open_rows = step.filter(F.col("_open"))
-    schema = T.StructType(list(open_rows.schema.fields) + [T.StructField(out, T.BooleanType())])
-
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_t", tie], kind="mergesort").reset_index(drop=True)
-        pdf[out] = ~_greedy_keep(pdf["_t"].to_numpy(dtype=np.int64), horizon)
-        return pdf
+    """Add boolean ``out``: true for rows that repeat a kept row of ``key`` within the horizon.
 
-    walked = open_rows.groupBy(key, "_chain").applyInPandas(walk, schema)
-    cols = df.columns + [out]
-    return settled.select(*cols).unionByName(walked.select(*cols)).unionByName(nulls.select(*cols))
+    Rows of one time are taken in order of ``tie``, which must be unique.
+    """
+    spark = df.sparkSession
+    session.checkpoint_root(spark)
+    times = df.select(F.col(key).alias("key"), F.unix_micros(ts).alias("t"), F.col(tie).alias("id")).where("key IS NOT NULL AND t IS NOT NULL")
+    folder = session.scratch_path(spark, "repeats")
+    kept = write_table(kept_rows(write_table(times, f"{folder}/times"), horizon_seconds * 1_000_000), f"{folder}/kept")
+    marks = small_side(kept.select(F.col("key").alias("_repeated"), F.col("ids").alias("_kept")))
+    joined = df.join(marks, F.col(key) == F.col("_repeated"), "left")
+    repeat = F.col(ts).isNotNull() & ~F.array_contains("_kept", F.col(tie))
+    return joined.select(*df.columns, F.coalesce(repeat, F.lit(False)).alias(out))

@@ -23,7 +23,8 @@ from quarry.functions.columns import digits_to_int, digits_to_long, format_milli
 from quarry.operators.dedup import mark_repeats
 from quarry.operators.joins import small_side
 from quarry.operators.sequence import dense_sequence
-from quarry.sources.tables import path_exists, read_table, write_table
+from quarry.sources.stored import built_once
+from quarry.sources.tables import path_exists, read_table, table_path, write_table
 
 CONTENT_FIELDS = ["uuid", "tenantId", "sourceId", "sourceType", "targetId", "contentType", "content", "createdAt"]
 
@@ -139,21 +140,21 @@ def by_outcome(judged: DataFrame) -> IntakeResult:
 
 
 def store_intake(raw: DataFrame, principals: DataFrame, folder: str) -> IntakeResult:
-    """Take in requests once and keep them in ``folder``, apart by outcome; a re-run replaces them.
+    """Take in requests once and keep them in ``folder`` with their outcome; a re-run replaces them.
 
     Later jobs read the stored messages and never parse a request again.
     """
-    judged = judge_requests(raw, principals)
-    judged.write.mode("overwrite").partitionBy("outcome").parquet(folder)
-    return by_outcome(raw.sparkSession.read.schema(judged.schema).parquet(folder))
+    return by_outcome(write_table(judge_requests(raw, principals), folder))
 
 
 def read_intake(spark: SparkSession, tables_dir: str) -> IntakeResult:
-    """The requests of the service's tables, taken in and stored in the shared folder."""
+    """The requests of the service's tables, taken in and stored when first asked for."""
     session.prepare(spark)
     raw = read_table(spark, tables_dir, "msg_requests", REQUEST_COLUMNS)
     principals = read_table(spark, tables_dir, "principals", PRINCIPAL_COLUMNS)
-    return store_intake(raw, principals, session.scratch_path(spark, "messages"))
+    inputs = [table_path(tables_dir, "msg_requests"), table_path(tables_dir, "principals")]
+    folder = built_once(spark, "messages", inputs, lambda folder: store_intake(raw, principals, folder))
+    return by_outcome(spark.read.parquet(folder))
 
 
 def stored_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

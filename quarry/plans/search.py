@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from quarry import session
 from quarry.functions.text import STOP_WORDS, cjk_tokens, dictionary_tokens, search_tokens
-from quarry.sources.tables import read_table, write_table
+from quarry.sources.stored import built_once
+from quarry.sources.tables import read_table, table_path, write_table
 
 FIELDS = ["title", "content"]
 
@@ -60,11 +61,17 @@ def store_index(ix: Index, folder: str) -> Index:
     )
 
 
+def read_index(spark: SparkSession, folder: str) -> Index:
+    """An index that ``store_index`` wrote."""
+    return Index(*[spark.read.parquet(f"{folder}/{part}") for part in ("postings", "doc_stats", "docs")])
+
+
 def article_index(spark: SparkSession, tables_dir: str) -> Index:
-    """The stored index of the articles: the texts are analysed once, and queries read postings."""
+    """The stored index of the articles: texts are analysed when it is first asked for, and queries read postings."""
     session.prepare(spark)
-    built = build_index(read_table(spark, tables_dir, "articles", ["id", "title", "content"]))
-    return store_index(built, session.scratch_path(spark, "article-index"))
+    articles = read_table(spark, tables_dir, "articles", ["id", "title", "content"])
+    folder = built_once(spark, "article-index", [table_path(tables_dir, "articles")], lambda folder: store_index(build_index(articles), folder))
+    return read_index(spark, folder)
 
 
 def search_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:

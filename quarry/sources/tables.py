@@ -32,6 +32,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and time of change of a file, or of all files in a folder."""
+    fs, p = _file_system(spark, path)
+    files, out = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(out)
+
+
 def create_mark(spark: SparkSession, path: str) -> None:
     """An empty file whose being there says that something is finished."""
     fs, p = _file_system(spark, path)
