@@ -91,7 +91,7 @@ def kmeans_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
         if model.summary.numIter < KMEANS_STEPS:
             break
     else:
-        log.warning("no seed of %d reached fixed centres in %d steps", KMEANS_SEEDS, KMEANS_STEPS)
+        raise RuntimeError(f"no seed of {KMEANS_SEEDS} reached fixed centres in {KMEANS_STEPS} steps")
     centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
     out = model.transform(df).select(
         "vec_id", F.col("prediction").cast("int").alias("cluster"),

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from quarry import session
 from quarry.functions.columns import digits_to_int, digits_to_long
 from quarry.operators.sequence import dense_sequence
-from quarry.sources.tables import read_table, write_table
+from quarry.sources.tables import child_names, path_exists, read_table, write_table
 
 # Parser options that accept the dirty bodies queue producers write.
 LENIENT_JSON = {
@@ -179,11 +179,21 @@ def poll_and_mark_rows(envelopes: DataFrame) -> DataFrame:
     return out.select("env_id", F.lit("DONE").alias("state"), "processed_seq", "decoded_ok")
 
 
-def poll_and_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The envelope table after one polling run, written with every row marked."""
+def poll_and_mark(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The envelope table after one polling run, written with every row marked.
+
+    A run with the ``folder`` of an earlier one starts from the table which that left there, so
+    it only processes envelopes that have come since.
+    """
     session.prepare(spark)
     envelopes = read_table(spark, tables_dir, "mq_envelopes", ["env_id", "sent_at", "state", "content"])
-    return write_table(poll_and_mark_rows(envelopes), session.scratch_path(spark, "envelopes"))
+    folder = folder or session.scratch_path(spark, "envelopes")
+    runs = [int(name) for name in child_names(spark, folder) if path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+    if runs:
+        marked = spark.read.parquet(f"{folder}/{max(runs)}").select("env_id", F.col("state").alias("_marked"))
+        state = F.coalesce("_marked", "state").alias("state")
+        envelopes = envelopes.join(marked, "env_id", "left").select("env_id", "sent_at", state, "content")
+    return write_table(poll_and_mark_rows(envelopes), f"{folder}/{max(runs, default=0) + 1}")
 
 
 TOPIC_SUBSCRIBE_SQL = """

@@ -33,11 +33,6 @@ def parse_dense(line, labelled: bool = True):
     return label, vals
 
 
-def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
-    """Spark's LIBSVM reader with the width forced to ``num_features``."""
-    return spark.read.format("libsvm").option("numFeatures", num_features).load(path)
-
-
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str, trim_cols: list[str] = ()) -> DataFrame:
     """Split lines on a literal separator and cast to ``schema``; only ``trim_cols`` are trimmed."""
     import re

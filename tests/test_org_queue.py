@@ -1,3 +1,4 @@
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
@@ -65,3 +66,15 @@ def test_poll_marks_everything(spark, sf01):
     n_new = spark.read.parquet(f"{sf01}/mq_envelopes.parquet").filter("state = 'NEW'").count()
     agg = out.agg(F.count("*"), F.count("processed_seq"), F.max("processed_seq"), F.countDistinct("state")).first()
     assert agg[1] == n_new and agg[2] == n_new and agg[3] == 1
+
+
+def test_restarted_poll_processes_only_new_rows(spark, tmp_path):
+    columns = "env_id long, sent_at timestamp, state string, content string, tag string"
+    at = dt.datetime(2026, 3, 1)
+    first = [(1, at, "DONE", "{}", "x"), (2, at, "NEW", '{"id":1}', "x"), (3, at - dt.timedelta(1), "NEW", "no", "x")]
+    spark.createDataFrame(first, columns).write.parquet(f"{tmp_path}/a/mq_envelopes.parquet")
+    spark.createDataFrame([*first, (4, at, "NEW", "{}", "x")], columns).write.parquet(f"{tmp_path}/b/mq_envelopes.parquet")
+    run = lambda tables: {r.env_id: (r.state, r.processed_seq) for r in queue.poll_and_mark(spark, f"{tmp_path}/{tables}", f"{tmp_path}/run").collect()}
+    assert run("a") == {1: ("DONE", None), 2: ("DONE", 2), 3: ("DONE", 1)}
+    assert run("a") == {i: ("DONE", None) for i in (1, 2, 3)}
+    assert run("b") == {i: ("DONE", 1 if i == 4 else None) for i in (1, 2, 3, 4)}
