@@ -35,6 +35,7 @@ END = 1
 REMEMBERED = 1_500_000
 #: A word that is one token, set between words that are encoded together; how many go together.
 BETWEEN, TOGETHER = "\x01", 200
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Lower-case letters that normalizing leaves alone, and marks that always make tokens apart from letters before them.
 LETTERS, MARKS = re.compile("[a-zß-öø-ÿ]+"), '.,;:!?$%&#*()-"'
 
@@ -141,11 +142,24 @@ class TokenFile:
         return out[start - skipped : stop - skipped]
 
 
-def split_words(text: str) -> list[str]:
-    """Words between white space; unlike Python, the tokenizer doesn't count the four separators U+001C to U+001F as such."""
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-        return re.findall(r"(?:\S|[\x1c-\x1f])+", text)
-    return text.split()
+def split_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """All different words of some texts, the number of each word in order, and where each text's words end.
+
+    Words stand between white space; some of them may be empty. Unlike Arrow, the tokenizer
+    doesn't count the four separators U+001C to U+001F as white space.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    if any(c in t for t in texts for c in SEPARATORS):
+        lists = pa.array([re.findall(rf"(?:\S|[{SEPARATORS}])+", t) for t in texts], pa.large_list(pa.large_string()))
+    else:
+        lists = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+    found = lists.flatten().dictionary_encode()
+    words = pa.ListArray.from_arrays([0, len(found.dictionary)], found.dictionary)
+    ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    different = pc.binary_join(words, pa.scalar("\n", pa.large_string()))[0].as_py().split("\n") if len(found.dictionary) else []
+    return different, found.indices.to_numpy(zero_copy_only=False), ends
 
 
 class WordEncoder:
@@ -195,17 +209,26 @@ class WordEncoder:
                 self.known[w] = data[start:end]
                 start = end + 4
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids as little-endian u32 of each text."""
-        split = [split_words(t) for t in texts]
-        words = set().union(*split)
-        here = dict(zip(words, map(self.known.get, words)))  # a small table, which the processor's cache holds
-        new = [w for w, ids in here.items() if ids is None]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {"": b""}
-        self.learn(new)
-        here.update(zip(new, map(self.known.__getitem__, new)))
-        return [b"".join(map(here.__getitem__, words)) for words in split]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text. Every different word is looked up once, and ids are then copied to all its places."""
+        if not texts:
+            return []
+        words, word, upto = split_words(texts)
+        ids = list(map(self.known.get, words))
+        new = [w for w, x in zip(words, ids) if x is None]
+        if new:
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known = {"": b""}
+                new = words
+            self.learn(new)
+            ids = list(map(self.known.__getitem__, words))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        data = np.frombuffer(b"".join(ids), "<u4")
+        long = sizes[word]
+        ends = np.cumsum(long)
+        begin = (np.cumsum(sizes) - sizes)[word] - (ends - long)
+        out = data[np.repeat(begin, long) + np.arange(ends[-1] if len(ends) else 0)]
+        return np.split(out, np.concatenate(([0], ends))[upto][:-1])
 
 
 @lru_cache(maxsize=1)
@@ -232,24 +255,24 @@ def write_token_files(docs: DataFrame, doc_id: Column, text: Column, tokenizer_p
         free = e.library.get_vocab_size(True)
         system, path = open_folder(folder)
         part, before, held, ids, docs = 0, 0, 0, [], []
-        end = np.array([END], "<u4").tobytes()
+        end = np.array([END], "<u4")
 
         def finish():
             name = new_file(path, ".tokens")
-            starts = np.fromiter(accumulate((len(x) // 4 for x in ids), initial=0), np.int64)
+            starts = np.fromiter(accumulate(map(len, ids), initial=0), np.int64)
             with system.open_output_stream(name, compression=None) as out:
-                out.write(pack(np.frombuffer(b"".join(ids), "<u4"), starts, free))
+                out.write(pack(np.concatenate(ids), starts, free))
             found = {"path": [name], "part": [part], "start": [before], "n_tokens": [int(starts[-1])], "docs": pa.array([docs], pa.list_(pa.int64()))}
             return int(starts[-1]), pa.RecordBatch.from_pydict(found)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 2048):
+                some = batch.slice(at, 2048)
                 part = some.column(2)[0].as_py()
-                new = [x + end for x in e.encode(some.column(1).to_pylist())]
+                new = [np.append(x, end) for x in e.encode(some.column(1).to_pylist())]
                 ids += new
                 docs += some.column(0).to_pylist()
-                held += sum(map(len, new)) // 4
+                held += sum(map(len, new))
                 if held >= FILE_IDS:
                     n, row = finish()
                     before, held, ids, docs = before + n, 0, [], []
