@@ -275,7 +275,7 @@ def cluster(training: DataFrame, keys, n: np.ndarray, shapes: np.ndarray, tokens
 
 
 def score_texts(docs: DataFrame, text: Column, held_out: Column, carry: list[str]) -> DataFrame:
-    """Learn from the texts that aren't held out and score all of them.
+    """Train on the texts that aren't held out and score all of them.
 
     Returns ``doc`` (the columns to carry along), ``held_out``, ``n_tokens`` with one end
     a text, ``n_known`` of them seen in training, ``train_tokens``, ``base_score`` by word

@@ -180,7 +180,7 @@ class WordEncoder:
         self.known: dict[str, bytes] = {"": b""}
         (self.between,) = self.library.encode(BETWEEN, add_special_tokens=False).ids
 
-    def learn(self, words: list[str]) -> None:
+    def remember(self, words: list[str]) -> None:
         """Remember the ids of new words, as little-endian u32."""
         known = self.known
         bare = [w.rstrip(MARKS) for w in words]
@@ -220,7 +220,7 @@ class WordEncoder:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known = {"": b""}
                 new = words
-            self.learn(new)
+            self.remember(new)
             ids = list(map(self.known.__getitem__, words))
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         data = np.frombuffer(b"".join(ids), "<u4")

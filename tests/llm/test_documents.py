@@ -170,7 +170,7 @@ def test_class_model_beats_word_frequency(spark):
     assert {r.n_tokens for r in scored.where("doc.doc_id >= 500").collect()} == {1}
 
 
-def test_rare_words_get_learned_classes(spark):
+def test_rare_words_get_trained_classes(spark):
     # Made-up nouns and verbs take turns; all have the same shape, and there are more of them than seeds.
     rows = [(i, " ".join(f"{'nv'[k % 2]}{(i * 37 + k * k) % 600}" for k in range(60))) for i in range(600)]
     scored = class_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("text"), F.col("doc_id") % 10 == 0, ["doc_id"])
