@@ -40,7 +40,7 @@ from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 SEED = 42
-MIXTURE_DIMENSIONS = 8
+MIXTURE_NOISE = 0.3
 
 
 def hash_split(df: DataFrame, key_cols: list[str], weights: list[float], seed: int = SEED) -> list[DataFrame]:
@@ -146,18 +146,30 @@ def _fit_mixture(df: DataFrame, k: int):
     return GaussianMixture(k=k, seed=SEED, featuresCol="features", maxIter=50, tol=1e-3).fit(df)
 
 
+def with_noise(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Four copies of every vector, moved by a repeatable noise that sums to zero over the copies.
+
+    Fitted covariances so gain ``share`` squared of the mean variance in every direction, which
+    keeps them regular where a component has fewer vectors than dimensions.
+    """
+    rows = df.select(key, vector_to_array("features").alias("a"))
+    values = rows.select(F.explode("a").alias("x")).agg(F.stddev("x")).first()[0] or 0.0
+    copies = rows.withColumn("copy", F.explode(F.array(*[F.lit(i) for i in range(4)])))
+    sign = F.when(F.col("copy") % 2 == 0, 1.0).otherwise(-1.0)
+    bit = lambda i: F.shiftright(F.xxhash64(F.col(key), F.floor(F.col("copy") / 2), i), 63)
+    moved = F.transform("a", lambda x, i: x + sign * (2 * bit(i) + 1) * F.lit(share * values))
+    return copies.select(key, array_to_vector(moved).alias("features"))
+
+
 def gaussian_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mixture size chosen by held-out likelihood (k = 2..5), refit on all rows, soft memberships."""
-    rows = _emb(spark, tables_dir)
-    # A full covariance of all dimensions is close to singular; that of the leading components isn't.
-    components = PCA(k=MIXTURE_DIMENSIONS, inputCol="features", outputCol="reduced").fit(rows)
-    df = components.transform(rows).drop("features").withColumnRenamed("reduced", "features").cache()
+    df = _emb(spark, tables_dir).cache()
     train, held = hash_split(df, ["vec_id"], [0.8, 0.2])
-    train = train.cache()
+    train = with_noise(train, "vec_id", MIXTURE_NOISE).cache()
     scores = {k: _log_likelihood(held, _fit_mixture(train, k)) for k in range(2, 6)}
     best = max(sorted(scores), key=lambda k: (scores[k], -k))
     write_report(spark, "gaussian_mixture_report", {"heldout_loglik": scores, "k": best})
-    model = _fit_mixture(df, best)
+    model = _fit_mixture(with_noise(df, "vec_id", MIXTURE_NOISE).cache(), best)
     out = model.transform(df)
     return out.select("vec_id", F.lit(best).alias("k"), F.col("prediction").cast("int").alias("cluster"),
                       vector_to_array("probability").alias("probs"))

@@ -275,7 +275,7 @@ def han_dictionary(texts: DataFrame, col: str, n_pairs: int = 500, n_stop: int =
 
 
 def dictionary_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dictionary segmentation of article contents with a learned pair dictionary and stop list."""
+    """Dictionary segmentation of article contents with a dictionary of frequent pairs and stop list."""
     session.prepare(spark)
     a = read_table(spark, tables_dir, "articles", ["id", "content"]).filter(F.col("content").isNotNull())
     pairs, stops = han_dictionary(a, "content")

@@ -17,10 +17,12 @@ def test_amount_buckets(spark):
 
 
 def test_category_encoding(spark):
-    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "a"), (5, "a"), (6, "c"), (7, None)], "task_id long, g string")
-    got = {r.task_id: (r.group_index, r.one_hot, r.restored) for r in FT.encode_categories(df, "task_id", "g").collect()}
-    assert got[1] == (0.0, [1.0, 0.0], "a") and got[3] == (1.0, [0.0, 1.0], "c") and got[2] == (2.0, [0.0, 0.0], "b")
-    assert got[7] == (None, None, None)
+    groups = ["sales", "legal", "sales", "depot", "legal", "sales", "sales", None, "depot", "depot"]
+    got = {r.task_id: r for r in FT.encode_categories(spark.createDataFrame(list(enumerate(groups)), "task_id long, g string"), "task_id", "g").collect()}
+    for i, name in enumerate(groups):
+        index = None if name is None else ["sales", "depot", "legal"].index(name)
+        one_hot = None if name is None else [float(index == k) for k in range(2)]
+        assert (got[i].group_index, got[i].one_hot, got[i].restored) == (index, one_hot, name)
 
 
 def test_scaling_against_numpy(spark, sf01):
@@ -36,10 +38,12 @@ def test_scaling_against_numpy(spark, sf01):
 
 
 def test_dct_and_poly(spark):
-    df = spark.createDataFrame([(1, [0.0, 1.0, -2.0, 3.0])], "vec_id long, embedding array<float>")
-    r = FT.poly_and_dct(df).first()
-    assert np.allclose(r.dct, [1.0, -1.148050, 2.0, -2.771639], atol=1e-6)
-    assert np.allclose(r.poly, [0, 0, 0, 1, 0, 0, 1, 0, 1])
+    x = np.array([2.0, 0.5, -1.25, 4.0])
+    r = FT.poly_and_dct(spark.createDataFrame([(1, x.tolist())], "vec_id long, embedding array<float>")).first()
+    waves = np.cos(np.pi * np.outer(np.arange(4), np.arange(4) + 0.5) / 4) * np.sqrt(np.where(np.arange(4) == 0, 0.25, 0.5))[:, None]
+    assert np.allclose(r.dct, waves @ x, atol=1e-9)
+    a, b = x[:2]
+    assert np.allclose(r.poly, [a, a**2, a**3, b, a * b, a**2 * b, b**2, a * b**2, b**3])
 
 
 def test_pca_and_assemble(spark, sf01):

@@ -46,21 +46,26 @@ def test_split_is_disjoint_and_repeatable(spark):
     assert abs(b.count() - 2000) < 4 * math.sqrt(0.16 * 10000)
 
 
-def test_rules_from_given_itemsets(spark):
-    baskets = spark.createDataFrame([(["a", "b"],)] * 12 + [(["a"],)] * 3 + [(["b"],)] * 23, "items array<string>")
-    from pyspark.ml.fpm import FPGrowth
+def test_rules_follow_from_itemsets(spark, sf01):
+    sets = {frozenset(r["items"]): r.freq for r in MI.frequent_itemsets(spark, sf01).collect()}
+    rules = {(frozenset(r.antecedent), r.consequent): r.confidence for r in MI.association_rules(spark, sf01).collect()}
+    expected = {(s - {i}, i): n / sets[s - {i}] for s, n in sets.items() if len(s) > 1 for i in s}
+    expected = {k: c for k, c in expected.items() if c >= 0.15}
+    assert rules.keys() == expected.keys() and all(math.isclose(c, expected[k]) for k, c in rules.items())
 
-    m = FPGrowth(itemsCol="items", minSupport=0.1, minConfidence=0.8).fit(baskets)
-    rules = m.associationRules.collect()
-    assert [(r.antecedent, r.consequent, round(r.confidence, 6)) for r in rules] == [(["a"], ["b"], 0.8)]
 
+def test_patterns_are_followed_by_half_of_all_users(spark, sf01):
+    users = [[set(day) for day in r.sequence] for r in MI.daily_sequences(spark.read.parquet(f"{sf01}/events.parquet")).collect()]
+    found = {tuple(map(tuple, r.pattern)): r.freq for r in MI.sequential_patterns(spark, sf01).collect()}
 
-def test_prefixspan_fixture(spark):
-    from pyspark.ml.fpm import PrefixSpan
+    def follows(days, pattern):
+        days = iter(days)
+        return all(any(set(step) <= day for day in days) for step in pattern)
 
-    df = spark.createDataFrame([([[1, 2], [3]],), ([[1], [3, 2], [1, 2]],), ([[1, 2], [5]],), ([[6]],)], "sequence array<array<int>>")
-    got = {tuple(tuple(s) for s in r.sequence): r.freq for r in PrefixSpan(minSupport=0.5, maxPatternLength=5).findFrequentSequentialPatterns(df).collect()}
-    assert got == {((1,),): 3, ((2,),): 3, ((3,),): 2, ((1, 2),): 3, ((1,), (3,)): 2}
+    for pattern, n in list(found.items())[:60]:
+        assert n == sum(follows(u, pattern) for u in users) >= len(users) / 2
+    singles = {((kind,),) for u in users for day in u for kind in day}
+    assert {p for p in singles if sum(follows(u, p) for u in users) >= len(users) / 2} == {p for p in found if sum(map(len, p)) == 1}
 
 
 def test_itemset_support(spark, sf01):
@@ -75,3 +80,70 @@ def test_cluster_centres_are_means_of_members(spark, sf01):
         own = [r for r in rows if r.cluster == c]
         x = np.array([r.embedding for r in own], float)
         assert np.allclose(((x - x.mean(0)) ** 2).sum(1), [r.dist2 for r in own], atol=1e-6)
+
+
+def test_mixture_memberships(spark, sf01):
+    rows = MO.gaussian_mixture(spark, sf01).collect()
+    assert len({r.k for r in rows}) == 1 and len(rows) == len({r.vec_id for r in rows}) > 400
+    for r in rows:
+        assert len(r.probs) == r.k and math.isclose(sum(r.probs), 1, abs_tol=1e-6) and r.cluster == int(np.argmax(r.probs))
+
+
+def test_noise_leaves_the_mean_and_widens_the_variance(spark):
+    rng = np.random.default_rng(3)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(2, 1, (400, 3)))], "k long, a array<double>")
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    df = df.select("k", array_to_vector("a").alias("features"))
+    array = lambda d: np.array([r[0] for r in d.select(vector_to_array("features")).collect()])
+    x, y = array(df), array(MO.with_noise(df, "k", 0.5))
+    assert np.allclose(x.mean(0), y.mean(0)) and np.allclose(np.cov(y.T, bias=True), np.cov(x.T, bias=True) + np.eye(3) * 0.25 * x.std() ** 2, atol=0.05)
+
+
+def accuracy(rows):
+    return sum(r.prediction == r.label for r in rows) / len(rows)
+
+
+def test_classifiers_find_what_tells_labels_apart(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    vectors = [(i, [float(x) for x in rng.normal(0, 0.1, 64) + 2.0 * (np.arange(64) % 10 == i % 10)], i % 10) for i in range(400)]
+    spark.createDataFrame(vectors, "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
+    for job, least in ((MO.embedding_multiclass, 0.95), (MO.mlp_classifier, 0.3)):
+        rows = job(spark, str(tmp_path)).collect()
+        assert accuracy(rows) > least and all(r.label == r.vec_id % 10 for r in rows)
+    first, again = [sorted(map(tuple, MO.tree_classifiers(spark, str(tmp_path)).collect())) for _ in range(2)]
+    assert first == again and {r[0] for r in first} == {"gini", "entropy"} and sum(r[2] == r[3] for r in first) > 0.7 * len(first)
+    for r in MO.embedding_logistic(spark, str(tmp_path)).collect():
+        assert math.isclose(r.probability, 1 / (1 + math.exp(-r.margin))) and r.prediction == float(r.probability > 0.5)
+    ensembles = MO.ensemble_classifiers(spark, str(tmp_path)).where("probability BETWEEN 0 AND 1").collect()
+    assert {r.model for r in ensembles} == {"forest", "boosted"} and sum(r.prediction == r.vec_id % 2 for r in ensembles) > 0.7 * len(ensembles)
+
+
+def test_document_classifiers(spark, sf01):
+    quality = {r.doc_id: float(r.quality) for r in spark.read.parquet(f"{sf01}/labels.parquet").where("quality IS NOT NULL").collect()}
+    share = lambda rows: sum(r.prediction == quality[r.doc_id] for r in rows) / len(rows)
+    assert share(MO.doc_quality_classifier(spark, sf01).collect()) > 0.55 and share(MO.naive_bayes(spark, sf01).collect()) > 0.55
+    grid = MO.doc_quality_cv(spark, sf01).collect()
+    assert len(grid) == 6 and [r.mean_auc for r in grid if r.best] == [max(r.mean_auc for r in grid)]
+
+
+def test_regressors_find_what_makes_the_price(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    lines = [(i // 3, i % 3, i % 40, float(q), 0.0, 0.0, float(q) * 100.0) for i, q in enumerate(rng.integers(1, 50, 900))]
+    spark.createDataFrame(lines, "l_orderkey long, l_linenumber int, l_partkey long, l_quantity double, l_discount double, l_tax double, l_extendedprice double").write.parquet(f"{tmp_path}/lineitem.parquet")
+    spark.createDataFrame([(i, i, float(i)) for i in range(40)], "p_partkey long, p_size int, p_retailprice double").write.parquet(f"{tmp_path}/part.parquet")
+    spark.createDataFrame([(i, float(i % 7)) for i in range(300)], "o_orderkey long, o_totalprice double").write.parquet(f"{tmp_path}/orders.parquet")
+    rows = MO.tree_regressors(spark, str(tmp_path)).collect()
+    for name, most in (("tree", 0.1), ("forest", 0.95), ("boosted", 0.1)):  # a forest's few trees may not see the quantity
+        y, p = np.array([(r.label, r.prediction) for r in rows if r.model == name]).T
+        assert ((y - p) ** 2).mean() < most * y.var()
+
+
+def test_topics_clusters_and_recommendations(spark, sf01):
+    assert all(math.isclose(sum(r.mixture), 1, abs_tol=1e-6) and len(r.mixture) == 10 for r in MO.lda_topics(spark, sf01).collect())
+    assert {r.cluster for r in MO.supplier_graph_clusters(spark, sf01).collect()} <= {0, 1}
+    assert len({r.cluster for r in MO.bisecting_kmeans(spark, sf01).collect()}) == 4
+    by_user = {}
+    for r in MO.als_recommendations(spark, sf01).collect():
+        by_user.setdefault(r.user_id, []).append((r["rank"], -r.score, r.item_id))
+    assert all([x[0] for x in sorted(v)] == list(range(1, 11)) and [x[1:] for x in sorted(v)] == sorted(x[1:] for x in v) for v in by_user.values())

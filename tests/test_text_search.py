@@ -74,10 +74,10 @@ def test_four_small_documents(spark):
 
 
 def test_analyzers(spark):
-    df = spark.createDataFrame([("百度的CEO是李彦宏",)], "t string")
-    assert df.select(cjk_tokens(F.col("t"))).first()[0] == ["百度", "度的", "ceo", "是李", "李彦", "彦宏"]
-    seg = df.select(dictionary_tokens(F.col("t"), ["百度", "彦宏"], ["的", "是"])).first()[0]
-    assert seg == ["百度", "ceo", "李", "彦宏"]
+    df = spark.createDataFrame([("春天花园的PLAN很美 x",)], "t string")
+    assert df.select(cjk_tokens(F.col("t"))).first()[0] == ["春天", "天花", "花园", "园的", "plan", "很美", "x"]
+    seg = df.select(dictionary_tokens(F.col("t"), ["花园", "很美"], ["的", "天"])).first()[0]
+    assert seg == ["春", "花园", "plan", "很美", "x"]
 
 
 def test_update_equals_rebuild(spark, sf01):
