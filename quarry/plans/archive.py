@@ -29,8 +29,7 @@ def transcripts(messages: DataFrame, recalls: DataFrame, principals: DataFrame)
     gone = recalls.where(F.col("outcome") == "cancelled").select(F.col("message_req_id").alias("_gone")).distinct()
     people = small_side(principals.select(F.col("id").alias("_id"), label_of(F.col("fullname"), F.col("name")).alias("sender")))
     recalled = F.col("_gone").isNotNull()
-    said = F.try_variant_get(F.try_parse_json("content"), "$.text", "variant")
-    text = F.when(~recalled & (F.col("content_type") == 0) & (F.schema_of_variant(said) == "STRING"), F.try_variant_get(said, "$", "string"))
+    text = F.when(~recalled & (F.col("content_type") == M.TEXT), M.text_of(F.col("content")))
     rows = messages.join(gone, F.col("req_id") == F.col("_gone"), "left").join(people, F.col("source_id") == F.col("_id"), "left").select(
         "req_id", conversation_of(F.col("route"), F.col("source_id"), F.col("target_id")).alias("conversation"), "sender",
         F.col("created_at").alias("sent_at"), F.when(recalled, RECALLED_TYPE).otherwise(F.col("content_type")).alias("content_type"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry import session
@@ -105,3 +105,36 @@ def app_log_ship(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = session.scratch_path(spark, "shipped_logs")
     shipped_logs(read_table(spark, tables_dir, "app_logs")).write.parquet(path)
     return spark.read.parquet(path)
+
+
+VISIT_PAUSE_SECONDS = 30 * 60
+
+
+def visits(parsed: DataFrame, pause: int = VISIT_PAUSE_SECONDS) -> DataFrame:
+    """Visits of each (ip, agent): a line more than ``pause`` seconds after the one before starts a new one.
+
+    Lines within one slot of ``pause`` seconds are always of the same visit, so they are added up
+    before anything is put in order. However busy a visitor is, the window sees one row a slot.
+    Lines without a time are left out.
+    """
+    visitor, order = ["ip", "agent"], F.struct("ts", "line_id", "request")
+    slots = parsed.where("ts is not null").groupBy(*visitor, F.floor(F.unix_micros("ts") / (pause * 1_000_000)).alias("slot")).agg(
+        F.min(order).alias("first"), F.max(order).alias("last"), F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status") >= 400).alias("errors"), F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"),
+    )
+    in_time = Window.partitionBy(*visitor).orderBy("slot")
+    waited = F.unix_micros("first.ts") - F.unix_micros(F.lag("last.ts").over(in_time))
+    begins = F.when(waited <= pause * 1_000_000, 0).otherwise(1)
+    numbered = slots.withColumn("begins", begins).withColumn("visit", F.sum("begins").over(in_time))
+    return numbered.groupBy(*visitor, "visit").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        *[F.sum(c).alias(c) for c in ("requests", "errors", "bytes")],
+    ).select(
+        *visitor, "visit", F.col("first.ts").alias("started_at"), F.col("last.ts").alias("ended_at"),
+        "requests", "errors", "bytes", F.col("first.request").alias("entry"), F.col("last.request").alias("exit"),
+    )
+
+
+def web_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who came to the web site, for how long, what they asked for first and last, and what failed."""
+    return visits(access_log_parse(spark, tables_dir))

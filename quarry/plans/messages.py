@@ -41,6 +41,7 @@ REQUEST_SCHEMA = T.StructType(
 SEND = "message/send"
 CANCEL = "message/cancel"
 HELPER_TYPE = 7
+TEXT = 0
 ROUTES = {1: "group", 11: "group", 2: "single", 13: "single", 7: "assistant"}
 RESEND_HORIZON_SECONDS = 24 * 3600
 
@@ -239,6 +240,12 @@ def attachment_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(attachments(stored_messages(spark, tables_dir)), session.scratch_path(spark, "attachments"))
 
 
+def text_of(content: Column) -> Column:
+    """The string in field ``text`` of a message's JSON content; null if there is none."""
+    said = F.try_variant_get(F.try_parse_json(content), "$.text", "variant")
+    return F.when(F.schema_of_variant(said) == "STRING", F.try_variant_get(said, "$", "string"))
+
+
 def message_events(messages: DataFrame) -> DataFrame:
     """The messages/add event per message: numbers as strings, nulls left out."""
     return messages.select("req_id", event_payload().alias("payload"))

@@ -125,3 +125,45 @@ SELECT ref AS person_id, tenant_id, list_sort(list_distinct(list(path))) AS dept
        CAST(len(list_distinct(list(path))) AS INTEGER) AS n_depts
 FROM org_paths WHERE security_type = 2 GROUP BY ref, tenant_id
 """
+
+
+def spending(paths: DataFrame, instances: DataFrame) -> DataFrame:
+    """People, approvals and money of every department, all departments beneath it included.
+
+    Approvals are added up by who started them, so each counts once in a department, however
+    many places its starter has there.
+    """
+    amount, kept = F.coalesce("amount", F.lit(0)), F.col("delete_reason").isNull()
+    started = instances.groupBy(F.col("starter_id").alias("ref")).agg(
+        F.count(F.lit(1)).alias("approvals"),
+        F.sum(F.when(kept & F.col("end_time").isNotNull(), amount)).alias("spent"),
+        F.sum(F.when(kept & F.col("end_time").isNull(), amount)).alias("pending"),
+    )
+    places = paths.where(F.col("security_type") == PERSON).select("path", "ref").distinct()
+    people = places.select(F.explode(path_prefixes(F.col("path"))).alias("path"), "ref").distinct()
+    sums = people.join(started, "ref", "left").groupBy("path").agg(
+        F.count(F.lit(1)).alias("people"), *[F.sum(c).alias(c) for c in ("approvals", "spent", "pending")]
+    )
+    departments = paths.where(F.col("security_type") == DEPT).select(F.col("ref").alias("dept_id"), "path").distinct()
+    return departments.join(sums, "path", "left").select(
+        "dept_id", "path", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("people", "approvals", "spent", "pending")]
+    )
+
+
+def department_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each department spends on approvals."""
+    session.prepare(spark)
+    paths = read_table(spark, tables_dir, "org_paths", ["path", "security_type", "ref"])
+    return spending(paths, read_table(spark, tables_dir, "wf_instances", ["starter_id", "amount", "end_time", "delete_reason"]))
+
+
+# DuckDB statement of the departments' spending.
+DEPARTMENT_SPENDING_SQL = """
+WITH d AS (SELECT DISTINCT ref AS dept_id, path FROM org_paths WHERE security_type = 11),
+     m AS (SELECT DISTINCT d.dept_id, d.path, p.ref FROM d JOIN org_paths p ON p.security_type = 2 AND starts_with(p.path, d.path))
+SELECT d.dept_id, d.path, count(DISTINCT m.ref) AS people, count(i.inst_id) AS approvals,
+       CAST(coalesce(sum(i.amount) FILTER (i.delete_reason IS NULL AND i.end_time IS NOT NULL), 0) AS BIGINT) AS spent,
+       CAST(coalesce(sum(i.amount) FILTER (i.delete_reason IS NULL AND i.end_time IS NULL), 0) AS BIGINT) AS pending
+FROM d LEFT JOIN m ON m.dept_id = d.dept_id AND m.path = d.path LEFT JOIN wf_instances i ON i.starter_id = m.ref
+GROUP BY d.dept_id, d.path
+"""

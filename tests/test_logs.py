@@ -1,3 +1,6 @@
+import datetime as dt
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from quarry.plans import logs
@@ -44,3 +47,35 @@ def test_parse_matches_stats(spark, sf01):
     p = logs.access_log_parse(spark, sf01)
     assert p.count() == spark.read.parquet(f"{sf01}/access_lines.parquet").count()
     assert p.filter(~F.col("parsed") & F.col("ip").isNotNull()).count() == 0
+
+
+def expected_visits(lines):
+    by_visitor = defaultdict(list)
+    for r in lines:
+        if r.ts is not None:
+            by_visitor[r.ip, r.agent].append(r)
+    out = set()
+    for visitor, rows in by_visitor.items():
+        told = []
+        for r in sorted(rows, key=lambda r: (r.ts, r.line_id)):
+            if not told or r.ts - told[-1][-1].ts > dt.timedelta(minutes=30):
+                told.append([])
+            told[-1].append(r)
+        for n, v in enumerate(told, 1):
+            out.add((*visitor, n, v[0].ts, v[-1].ts, len(v), sum(r.status >= 400 for r in v), sum(r.bytes or 0 for r in v), v[0].request, v[-1].request))
+    return out
+
+
+def test_web_visits(spark, sf01):
+    found = logs.web_visits(spark, sf01).collect()
+    expected = expected_visits(logs.access_log_parse(spark, sf01).collect())
+    assert set(map(tuple, found)) == expected and len(found) == len(expected) > 0
+
+
+def test_pauses_of_half_an_hour(spark):
+    minutes = [0, 29, 59, 89, 119.02, 149, 200, 200, 260]
+    start = dt.datetime(2026, 3, 1, 7, 44)
+    rows = [(9 - i, "1.1.1.1", "-", start + dt.timedelta(minutes=m), f"r{i}", 399 + i % 2, None) for i, m in enumerate(minutes)] + [(99, "1.1.1.1", "-", None, "lost", 500, 1)]
+    lines = spark.createDataFrame(rows, "line_id long, ip string, agent string, ts timestamp, request string, status int, bytes long")
+    found = logs.visits(lines).collect()
+    assert set(map(tuple, found)) == expected_visits(lines.collect()) and sorted(r.requests for r in found) == [1, 2, 2, 4]

@@ -78,3 +78,15 @@ def test_restarted_poll_processes_only_new_rows(spark, tmp_path):
     assert run("a") == {1: ("DONE", None), 2: ("DONE", 2), 3: ("DONE", 1)}
     assert run("a") == {i: ("DONE", None) for i in (1, 2, 3)}
     assert run("b") == {i: ("DONE", 1 if i == 4 else None) for i in (1, 2, 3, 4)}
+
+
+def test_department_spending(spark, sf01):
+    assert_same(org.department_spending(spark, sf01), org.DEPARTMENT_SPENDING_SQL, sf01)
+
+
+def test_one_person_in_two_places(spark):
+    paths = spark.createDataFrame([("/1/2/", 11, 2), ("/1/2/3/", 11, 3), ("/1/2/4/", 11, 4), ("/1/20/", 11, 20), ("/1/2/3/", 2, 7), ("/1/2/4/", 2, 7), ("/1/2/4/", 2, 7), ("/1/2/", 2, 8)],
+                                  "path string, security_type int, ref long")
+    started = spark.createDataFrame([(7, 10, 1, None), (7, 5, None, None), (7, 90, 1, "void"), (8, None, 1, None), (6, 1, 1, None)], "starter_id long, amount long, end_time int, delete_reason string")
+    found = {r.dept_id: tuple(r)[2:] for r in org.spending(paths, started).collect()}
+    assert found == {2: (2, 4, 10, 5), 3: (1, 3, 10, 5), 4: (1, 3, 10, 5), 20: (0, 0, 0, 0)}
