@@ -19,6 +19,8 @@ from quarry.sources.tables import read_table
 SEED = 17
 #: The seeded order of a leaf is cut into this many ranges, of which only the one with the end of the prefix is sorted.
 RANGES = 4096
+#: Tables with a row for each leaf go to all tasks up to this many rows, so that a large leaf needs no shuffle.
+LEAVES = 100_000
 
 #: Nodes not named here weigh 1.
 WEIGHTS = {("long",): 3.0, ("short",): 2.0, ("long", "en"): 4.0, ("short", "en"): 4.0}
@@ -70,6 +72,12 @@ def budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple, float], b
     return out
 
 
+def _for_leaves(rows: DataFrame) -> DataFrame:
+    """A table with a row for each leaf, ready to be joined to documents."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= LEAVES else rows
+
+
 def mix(
     docs: DataFrame,
     levels: dict[str, Column],
@@ -112,7 +120,7 @@ def mix(
     ends = ranges.withColumn("upto", F.sum("n").over(so_far)).join(shares, same)
     ends = ends.where((F.col("upto") >= F.col("more")) & (F.col("upto") - F.col("n") < F.col("more")))
     ends = ends.select(*[F.col(f"_{n}") for n in names], F.col("span").alias("_span"), (F.col("more") - F.col("upto") + F.col("n")).alias("rest"))
-    last = slim.withColumn("span", span).join(ends, same & (F.col("span") == F.col("_span")))
+    last = slim.withColumn("span", span).join(_for_leaves(ends), same & (F.col("span") == F.col("_span")))
     inside = Window.partitionBy(*names).orderBy("place")
     last = last.withColumn("upto", F.sum("n_tokens").over(inside.rangeBetween(Window.unboundedPreceding, 0)))
     cuts = last.where(F.col("upto") >= F.col("rest")).groupBy(*names).agg(F.min("place").alias("cut"))
@@ -124,7 +132,7 @@ def mix(
 
     chosen = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc"), *[c.alias(n) for n, c in zip(names, levels.values())], place.alias("place"), tokens(text).alias("n_tokens")
-    ).join(plan, same)
+    ).join(_for_leaves(plan), same)
     copies = F.col("epochs") + F.coalesce((F.col("place") <= F.col("cut")).cast("int"), F.lit(0))
     return chosen.withColumn("copies", copies).where("copies > 0").select("doc", *[F.col(n).alias(c) for n, c in zip(names, levels)], "n_tokens", "copies")
 

@@ -13,6 +13,7 @@ import gzip
 import hashlib
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,11 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A compressed response record, or a revisit record without the payload if ``refers_to`` is given.
 
     Both keep the payload's length in their HTTP header. Pages without an id have
-    no number in theirs; line breaks in a URL are left out.
+    no number in theirs; line breaks in a URL are left out. ``date`` is the time of capture in UTC.
     """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
@@ -41,6 +42,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+        f"WARC-Date: {date}",
         f"WARC-Block-Digest: sha1:{digest(block)}",
         f"WARC-Payload-Digest: sha1:{digest(payload)}",
         "Content-Type: application/http; msgtype=response",
@@ -85,8 +87,10 @@ def write_archives(pages: DataFrame, page_id: Column, url: Column, html: Column,
     """Write all pages and return the finished archives (``path``, ``records``).
 
     Equal payloads of at least ``revisit_from`` bytes are stored once. A null page is
-    an empty one. Where rows share the smallest id, each is a response.
+    an empty one. Where rows share the smallest id, each is a response. All records are
+    dated with the time of this call.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(page_id.alias("page_id"), url.alias("url"), F.coalesce(html, F.lit("")).alias("html"))
     rows = rows.withColumn("sha", F.unhex(F.sha1(F.encode("html", "UTF-8"))))
     first = rows.where(F.octet_length("html") >= revisit_from).groupBy("sha").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
@@ -106,7 +110,7 @@ def write_archives(pages: DataFrame, page_id: Column, url: Column, html: Column,
                     if out is None:
                         name = new_file(path, ".warc.gz")
                         out, done, records = system.open_output_stream(name, compression=None), 0, 0
-                    data = record(row[0], row[1], row[2].encode(), row[3])
+                    data = record(row[0], row[1], row[2].encode(), row[3], date)
                     out.write(data)
                     done, records = done + len(data), records + 1
                     if done >= ARCHIVE_BYTES:

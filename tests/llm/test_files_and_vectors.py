@@ -34,7 +34,8 @@ def test_archives_round_trip(spark):
 
 
 def test_damaged_record_is_refused():
-    data = zlib.decompress(warc.record(1, None, b"text", None), 31)
+    data = zlib.decompress(warc.record(1, None, b"text", None, "2026-03-01T00:00:00Z"), 31)
+    assert warc.read_record(data)[0]["WARC-Date"] == "2026-03-01T00:00:00Z"
     with pytest.raises(ValueError):
         warc.read_record(data.replace(b"text", b"tex!"))
 
