@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import session
-from quarry.operators.sequence import running_totals
+from quarry.operators.sequence import dense_sequence, running_totals
 from quarry.sources.tables import read_table
 
 DIM = 64
+FEW_CATEGORIES = 100_000
 
 
 def full_vectors(emb: DataFrame, col: str = "embedding", dim: int = DIM) -> DataFrame:
@@ -85,17 +86,13 @@ def amount_discretize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_categories(df: DataFrame, id_col: str, col: str) -> DataFrame:
     """Frequency index (ties by name), one-hot with the last category dropped, and the name restored.
 
-    The category table (one row per distinct value) is the only thing
-    ordered; rows join it by value.
+    Categories are numbered as a table and join the rows by value; only a table of up to
+    ``FEW_CATEGORIES`` is broadcast.
     """
-    cats = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_cat")).agg(F.count(F.lit(1)).alias("_n"))
-    ordered = cats.orderBy(F.desc("_n"), "_cat").collect()
-    k = len(ordered)
-    spark = df.sparkSession
-    table = spark.createDataFrame([(r["_cat"], float(i)) for i, r in enumerate(ordered)] or [("", 0.0)], "_cat string, group_index double")
-    if not ordered:
-        table = table.limit(0)
-    j = df.join(F.broadcast(table), F.col(col) == F.col("_cat"), "left")
+    cats = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_cat")).agg((-F.count(F.lit(1))).alias("_rarity"))
+    table = dense_sequence(cats, ["_rarity", "_cat"], out="_at", start=0).select("_cat", F.col("_at").cast("double").alias("group_index")).checkpoint()
+    k = table.count()
+    j = df.join(F.broadcast(table) if k <= FEW_CATEGORIES else table, F.col(col) == F.col("_cat"), "left")
     idx = F.col("group_index")
     one_hot = F.when(idx.isNotNull(), F.transform(F.sequence(F.lit(0), F.lit(k - 2)), lambda i: F.when(i == idx, 1.0).otherwise(0.0))) if k > 1 else F.when(idx.isNotNull(), F.array().cast("array<double>"))
     return j.select(id_col, idx.alias("group_index"), one_hot.alias("one_hot"), F.col("_cat").alias("restored"))
