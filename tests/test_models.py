@@ -82,6 +82,19 @@ def test_cluster_centres_are_means_of_members(spark, sf01):
         assert np.allclose(((x - x.mean(0)) ** 2).sum(1), [r.dist2 for r in own], atol=1e-6)
 
 
+def test_vectors_without_clusters_get_settled_centres(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(MO, "KMEANS_STEPS", 3)
+    monkeypatch.setattr(MO, "KMEANS_SEEDS", 2)
+    x = np.random.default_rng(5).normal(size=(1500, 64)).astype(np.float32)
+    spark.createDataFrame([(i, v.tolist(), None) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
+    rows = sorted(MO.kmeans_clustering(spark, str(tmp_path)).collect(), key=lambda r: r.vec_id)
+    own = np.array([r.cluster for r in rows])
+    x = x.astype(float)
+    centres = np.array([x[own == c].mean(0) for c in range(10)])
+    distances = ((x[:, None] - centres) ** 2).sum(2)
+    assert len(rows) == 1500 and (distances.argmin(1) == own).all() and np.allclose(distances.min(1), [r.dist2 for r in rows], atol=1e-6)
+
+
 def test_mixture_memberships(spark, sf01):
     rows = MO.gaussian_mixture(spark, sf01).collect()
     assert len({r.k for r in rows}) == 1 and len(rows) == len({r.vec_id for r in rows}) > 400
