@@ -131,3 +131,11 @@ def test_attachments_feedback_and_keys(spark, small, tmp_path):
     assert len(again) == 3 and first.items() <= {r.key_index: r.secret_key for r in again}.items()
     contents = {r.req_id: r.content for r in stored.collect()}
     assert {r.req_id: r.decrypted for r in M.message_encrypt(spark, small).collect()} == contents
+
+
+def test_outbox_stores_copies_of_an_event_in_little_space(spark, small, tmp_path, monkeypatch):
+    write = D.write_table
+    monkeypatch.setattr(D, "write_table", lambda df, path, **options: write(df, f"{tmp_path}/sent", **options))
+    assert D.group_delivery(spark, small).count() == 6
+    files = list((tmp_path / "sent").glob("part-*.parquet"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
