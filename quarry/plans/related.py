@@ -18,34 +18,46 @@ from pyspark.sql import functions as F
 
 from quarry import session
 from quarry.operators.joins import small_side
+from quarry.operators.sequence import dense_sequence
 from quarry.plans.search import Index, article_index
 from quarry.sources.tables import write_table
 
 TOP = 10
 CELL = 1000
-PROBES = 3
+PROBES = 5
 # Terms are added up in this many slots to find an article's cells; similarities use the terms themselves.
 SLOTS = 512
 # Articles that the cells are learnt from, for each cell.
 LEARNT = 200
 # Most columns of terms that are multiplied at once.
 WIDTH = 4096
+# A task takes up to this many times ``CELL`` articles of each side, and compares ``CELL`` with ``CELL`` at once.
+# An article is sent to all tasks that need it, so large tasks move fewer bytes.
+TASK = 8
+TASK_KEYS = ["cell", "block", "part"]
 
 
 def term_vectors(ix: Index, field: str) -> DataFrame:
-    """(doc_id, terms, weights) of length 1, weighing a term by the root of its count and its rarity."""
+    """(doc_id, terms, weights, slots), weighing a term by the root of its count and its rarity.
+
+    Terms are numbered, the most frequent first: small numbers and equal weights pack well. Slots are
+    hashes of the terms themselves, so that they don't depend on what other articles hold.
+    """
     postings = ix.postings.where(F.col("field") == field)
     rarity = postings.groupBy("term").agg((1 + F.log(F.lit(ix.docs.count()) / (F.count(F.lit(1)) + 1))).alias("idf"))
-    weighed = postings.join(small_side(rarity), "term").select("doc_id", F.struct(F.xxhash64("term").alias("term"), (F.sqrt("tf") * F.col("idf")).alias("weight")).alias("t"))
-    vectors = weighed.groupBy("doc_id").agg(F.array_sort(F.collect_list("t")).alias("t"), F.sqrt(F.sum(F.col("t.weight") * F.col("t.weight"))).alias("norm"))
-    return vectors.select("doc_id", F.col("t.term").alias("terms"), F.transform("t.weight", lambda w: w / F.col("norm")).alias("weights"))
+    rarity = write_table(dense_sequence(rarity, ["idf", "term"], out="number", start=0), session.scratch_path(postings.sparkSession, "article-terms"))
+    slot = F.pmod(F.xxhash64("term"), F.lit(SLOTS)).cast("int")
+    weighed = postings.join(small_side(rarity), "term").select(
+        "doc_id", F.struct(F.col("number").cast("int").alias("term"), (F.sqrt("tf") * F.col("idf")).alias("weight"), slot.alias("slot")).alias("t"))
+    vectors = weighed.groupBy("doc_id").agg(F.array_sort(F.collect_list("t")).alias("t"))
+    return vectors.select("doc_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights"), F.col("t.slot").alias("slots"))
 
 
-def in_slots(terms: pd.Series, weights: pd.Series, slots: int = SLOTS) -> np.ndarray:
-    """A row of ``slots`` sums for each article."""
-    rows = np.repeat(np.arange(len(terms)), terms.str.len())
-    at = rows * slots + np.concatenate([*terms, np.empty(0, np.int64)]).astype(np.int64) % slots
-    return np.bincount(at, np.concatenate([*weights, np.empty(0)]), len(terms) * slots).reshape(-1, slots)
+def in_slots(slots: pd.Series, weights: pd.Series) -> np.ndarray:
+    """A row of ``SLOTS`` sums for each article."""
+    rows = np.repeat(np.arange(len(slots)), slots.str.len())
+    at = rows * SLOTS + np.concatenate([*slots, np.empty(0, np.int64)]).astype(np.int64)
+    return np.bincount(at, np.concatenate([*weights, np.empty(0)]), len(slots) * SLOTS).reshape(-1, SLOTS)
 
 
 def cell_centres(vectors: DataFrame, count: int, cell: int = CELL, seed: int = 7) -> np.ndarray:
@@ -55,10 +67,10 @@ def cell_centres(vectors: DataFrame, count: int, cell: int = CELL, seed: int = 7
     learnt = vectors.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) <= int(share * (1 << 20)))
 
     @F.pandas_udf("array<double>")
-    def slots(terms: pd.Series, weights: pd.Series) -> pd.Series:
-        return pd.Series(list(in_slots(terms, weights)))
+    def summed(slots: pd.Series, weights: pd.Series) -> pd.Series:
+        return pd.Series(list(in_slots(slots, weights)))
 
-    points = learnt.select(array_to_vector(slots("terms", "weights")).alias("features"))
+    points = learnt.select(array_to_vector(summed("slots", "weights")).alias("features"))
     model = KMeans(k=cells, seed=seed, maxIter=10, distanceMeasure="cosine").fit(points)
     centres = np.array(model.clusterCenters())
     return (centres / np.linalg.norm(centres, axis=1, keepdims=True)).astype(np.float32)
@@ -70,7 +82,9 @@ def most_similar(queries: pd.DataFrame, members: pd.DataFrame, top: int = TOP) -
     sides = []
     for side in (queries, members):
         rows = np.repeat(np.arange(len(side)), side["terms"].str.len())
-        sides.append((rows, np.concatenate(side["terms"].to_list()), np.concatenate(side["weights"].to_list()), len(side)))
+        weights = np.concatenate(side["weights"].to_list())
+        lengths = np.sqrt(np.bincount(rows, weights * weights, len(side)))
+        sides.append((rows, np.concatenate(side["terms"].to_list()), weights / lengths[rows], len(side)))
     common = np.intersect1d(sides[0][1], sides[1][1])
     cosine = np.zeros((len(queries), len(members)))
     for low in range(0, len(common), WIDTH):
@@ -90,21 +104,21 @@ def most_similar(queries: pd.DataFrame, members: pd.DataFrame, top: int = TOP) -
     return found[found["similarity"] > 0]
 
 
-def neighbours(vectors: DataFrame, centres: np.ndarray, top: int = TOP, probes: int = PROBES, cell: int = CELL) -> DataFrame:
-    """(doc_id, related_id, similarity, rank) of the most similar articles in each one's nearest cells.
+def most_similar_in_slices(queries: pd.DataFrame, members: pd.DataFrame, top: int = TOP, size: int = CELL) -> pd.DataFrame:
+    """``most_similar`` for any number of articles, comparing at most ``size`` with ``size`` at once."""
+    found = []
+    for q in range(0, len(queries), size):
+        lists = pd.concat([most_similar(queries[q : q + size], members[m : m + size], top) for m in range(0, len(members), size)])
+        lists = lists.sort_values(["doc_id", "similarity", "related_id"], ascending=[True, False, True])
+        found.append(lists.groupby("doc_id").head(top))
+    return pd.concat(found)
 
-    Cells that came out large are cut, so that no task compares more than about ``cell`` with ``cell``.
-    """
-    probes = min(probes, len(centres))
-
-    @F.pandas_udf("array<int>")
-    def nearest(terms: pd.Series, weights: pd.Series) -> pd.Series:
-        return pd.Series(list(np.argsort(-(in_slots(terms, weights) @ centres.T), axis=1, kind="stable")[:, :probes].astype(np.int32)))
 
-    placed = write_table(vectors.withColumn("cells", nearest("terms", "weights")), session.scratch_path(vectors.sparkSession, "article-cells"))
+def dealt(placed: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Articles as queries of all their ``cells`` and as members of the first, dealt to tasks of about ``size`` of each."""
     members = placed.withColumn("cell", F.col("cells")[0])
     queries = placed.withColumn("cell", F.explode("cells"))
-    parts = lambda rows, name: rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / cell).alias(name))
+    parts = lambda rows, name: rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / size).alias(name))
     sizes = F.broadcast(parts(members, "blocks").join(parts(queries, "parts"), "cell"))
 
     def spread(rows: DataFrame, own: str, owns: str, other: str, others: str) -> DataFrame:
@@ -113,9 +127,24 @@ def neighbours(vectors: DataFrame, centres: np.ndarray, top: int = TOP, probes:
         vector = [F.col(c).alias(c) for c in ("doc_id", "terms", "weights")]
         return rows.join(sizes, "cell").select("cell", F.pmod(F.xxhash64("doc_id"), owns).alias(own), every.alias(other), *vector)
 
-    keys = ["cell", "block", "part"]
-    found = spread(queries, "part", "parts", "block", "blocks").groupBy(*keys).cogroup(spread(members, "block", "blocks", "part", "parts").groupBy(*keys)).applyInPandas(
-        lambda q, m: most_similar(q, m, top) if len(q) and len(m) else pd.DataFrame({"doc_id": [], "related_id": [], "similarity": []}),
+    return spread(queries, "part", "parts", "block", "blocks"), spread(members, "block", "blocks", "part", "parts")
+
+
+def neighbours(vectors: DataFrame, centres: np.ndarray, top: int = TOP, probes: int = PROBES, cell: int = CELL) -> DataFrame:
+    """(doc_id, related_id, similarity, rank) of the most similar articles in each one's nearest cells.
+
+    Cells that came out large are cut, so that no task gets more than about ``TASK * cell`` articles of a side.
+    """
+    probes = min(probes, len(centres))
+
+    @F.pandas_udf("array<int>")
+    def nearest(slots: pd.Series, weights: pd.Series) -> pd.Series:
+        return pd.Series(list(np.argsort(-(in_slots(slots, weights) @ centres.T), axis=1, kind="stable")[:, :probes].astype(np.int32)))
+
+    placed = write_table(vectors.withColumn("cells", nearest("slots", "weights")), session.scratch_path(vectors.sparkSession, "article-cells"))
+    queries, members = dealt(placed, TASK * cell)
+    found = queries.groupBy(*TASK_KEYS).cogroup(members.groupBy(*TASK_KEYS)).applyInPandas(
+        lambda q, m: most_similar_in_slices(q, m, top, cell) if len(q) and len(m) else pd.DataFrame({"doc_id": [], "related_id": [], "similarity": []}),
         "doc_id long, related_id long, similarity double",
     )
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("similarity"), "related_id"))

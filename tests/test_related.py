@@ -3,7 +3,10 @@
 import math
 from collections import defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import related, search
 
@@ -56,3 +59,16 @@ def test_few_articles(spark):
         found[r.doc_id].append(r.related_id)
     assert found == {1: [7, 3], 2: [7, 3], 3: [1, 7], 7: [1, 3]}
     assert related.related(search.build_index(spark.createDataFrame([], "id long, title string, content string"))).count() == 0
+
+
+def test_large_cell(spark):
+    """A large cell's articles go to as few tasks as can hold them, and slices of a task find what all at once would."""
+    everyone = pd.DataFrame([(i, [0, 1 + i % 7], [1.0, 0.1 + i / 1000]) for i in range(160)], columns=["doc_id", "terms", "weights"])
+    placed = spark.createDataFrame(everyone).withColumn("cells", F.array(F.lit(0)))
+    assert [side.count() for side in related.dealt(placed, 160)] == [160, 160]
+    assert [side.count() for side in related.dealt(placed, 80)] == [320, 320]
+    best = related.most_similar(everyone, everyone)
+    assert related.most_similar_in_slices(everyone, everyone, size=20).reset_index(drop=True).equals(best.reset_index(drop=True))
+    centres = np.ones((1, related.SLOTS), np.float32)
+    found = {(r.doc_id, r["rank"]): r.related_id for r in related.neighbours(placed.drop("cells").withColumn("slots", F.col("terms")), centres, cell=5).collect()}
+    assert found == {(i, n): j for i, ids in best.groupby("doc_id")["related_id"] for n, j in enumerate(ids, 1)}
